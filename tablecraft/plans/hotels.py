@@ -677,3 +677,186 @@ u AS (""" + "\nUNION ALL ".join(
 SELECT var_a, var_b, value_a, value_b, count(*)::BIGINT AS n FROM u
 WHERE value_a IS NOT NULL AND value_b IS NOT NULL GROUP BY 1, 2, 3, 4
 """
+
+
+# --------------------------------------------------------------------------
+# Two-measure densities, hexagonal bins and smooths
+# --------------------------------------------------------------------------
+
+# Grid of the rating / log-votes density: x = 1.0, 1.5, ..., 5.0; y = 0.0, 0.5, ..., 5.0.
+KDE2_X = [1.0 + 0.5 * i for i in range(9)]
+KDE2_Y = [0.5 * j for j in range(11)]
+
+
+def rating_votes_points(reviews: DataFrame) -> DataFrame:
+    """Distinct (rating, ln(1 + helpful votes)) points of rated reviews, with counts."""
+    r = distinct_reviews(reviews, ["ratings_overall", "num_helpful_votes"]).where(F.col("ratings_overall").isNotNull())
+    return r.groupBy(F.col("ratings_overall").alias("px"), F.ln(1 + F.col("num_helpful_votes").cast("double")).alias("py")) \
+        .agg(F.count(F.lit(1)).alias("w"))
+
+
+def kde_2d(reviews: DataFrame) -> DataFrame:
+    """Bivariate Gaussian density on a fixed grid; kernel covariance = sample covariance x n^(-1/3).
+
+    Points collapse to distinct values with counts; each distinct point is
+    expanded over the 99 grid points (a literal array), so the cost is linear
+    in distinct points.
+    """
+    import math
+
+    pts = rating_votes_points(reviews)
+    m = one_row(pts.agg(
+        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("px")).alias("sx"), F.sum(F.col("w") * F.col("py")).alias("sy"),
+        F.sum(F.col("w") * F.col("px") * F.col("px")).alias("sxx"), F.sum(F.col("w") * F.col("py") * F.col("py")).alias("syy"),
+        F.sum(F.col("w") * F.col("px") * F.col("py")).alias("sxy")))
+    spark = reviews.sparkSession
+    schema = "x double, y double, density double"
+    n = m["n"] or 0
+    if n < 2:
+        return spark.createDataFrame([], schema)
+    cxx = (m["sxx"] - m["sx"] * m["sx"] / n) / (n - 1)
+    cyy = (m["syy"] - m["sy"] * m["sy"] / n) / (n - 1)
+    cxy = (m["sxy"] - m["sx"] * m["sy"] / n) / (n - 1)
+    f = n ** (-1.0 / 3.0)
+    a, b, d = cxx * f, cxy * f, cyy * f
+    det = a * d - b * b
+    if not det > 1e-12 * max(a * d, 1e-300):
+        return spark.createDataFrame([], schema)
+    ia, ib, id_ = d / det, -b / det, a / det
+    norm = 1.0 / (2 * math.pi * math.sqrt(det) * n)
+    grid = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in KDE2_X for y in KDE2_Y])
+    g = pts.select("px", "py", "w", F.explode(grid).alias("g")).select("px", "py", "w", "g.x", "g.y")
+    dx, dy = F.col("x") - F.col("px"), F.col("y") - F.col("py")
+    q = F.lit(ia) * dx * dx + F.lit(2 * ib) * dx * dy + F.lit(id_) * dy * dy
+    return g.groupBy("x", "y").agg((F.sum(F.col("w") * F.exp(-0.5 * q)) * F.lit(norm)).alias("density"))
+
+
+def helpful_rating_kde_2d(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kde_2d(read_table(spark, base_dir, "hotel_reviews"))
+
+
+def hexbin_counts(reviews: DataFrame, gridsize: int = 20) -> DataFrame:
+    """Reviews per hexagonal cell over (rating, ln(1 + helpful votes)).
+
+    The usual two-lattice construction: x spans ``gridsize`` cells between
+    its minimum and maximum, y spans ``gridsize / sqrt(3)``; a point goes to
+    the nearer of its two candidate centres (ties to the first lattice).
+    Returns each non-empty cell's lattice, indices, centre and count.
+    """
+    import math
+
+    pts = rating_votes_points(reviews)
+    b = one_row(pts.agg(F.min("px").alias("x0"), F.max("px").alias("x1"), F.min("py").alias("y0"), F.max("py").alias("y1")))
+    spark = reviews.sparkSession
+    schema = "lattice int, i bigint, j bigint, center_x double, center_y double, count bigint"
+    if b["x0"] is None:
+        return spark.createDataFrame([], schema)
+    nx = gridsize
+    ny = int(nx / math.sqrt(3))
+    x0, x1, y0, y1 = b["x0"], b["x1"], b["y0"], b["y1"]
+    sx = (x1 - x0) / nx if x1 > x0 else 1.0
+    sy = (y1 - y0) / ny if y1 > y0 else 1.0
+    x = (F.col("px") - F.lit(x0)) / F.lit(sx)
+    y = (F.col("py") - F.lit(y0)) / F.lit(sy)
+    i1, j1 = F.round(x), F.round(y)
+    i2, j2 = F.floor(x), F.floor(y)
+    d1 = (x - i1) * (x - i1) + 3.0 * (y - j1) * (y - j1)
+    d2 = (x - i2 - 0.5) * (x - i2 - 0.5) + 3.0 * (y - j2 - 0.5) * (y - j2 - 0.5)
+    first = d1 <= d2
+    cell = pts.select(
+        F.when(first, 1).otherwise(2).alias("lattice"),
+        F.when(first, i1).otherwise(i2).cast("long").alias("i"),
+        F.when(first, j1).otherwise(j2).cast("long").alias("j"), "w")
+    off = F.when(F.col("lattice") == 2, 0.5).otherwise(0.0)
+    return cell.groupBy("lattice", "i", "j").agg(F.sum("w").cast("long").alias("count")).select(
+        F.col("lattice").cast("int"), "i", "j",
+        (F.lit(x0) + (F.col("i") + off) * F.lit(sx)).alias("center_x"),
+        (F.lit(y0) + (F.col("j") + off) * F.lit(sy)).alias("center_y"), "count")
+
+
+def rating_hexbin(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hexbin_counts(read_table(spark, base_dir, "hotel_reviews"))
+
+
+def rating_lowess(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Robust LOWESS of overall rating against review length in words, on a 50-point grid."""
+    from tablecraft.functions.text import whitespace_word_count
+    from tablecraft.operators.smooth import lowess_grid
+
+    r = distinct_reviews(read_table(spark, base_dir, "hotel_reviews"), ["text", "ratings_overall"])
+    pts = r.where(F.col("ratings_overall").isNotNull()).select(
+        whitespace_word_count("text").cast("double").alias("x"), F.col("ratings_overall").alias("y"))
+    return lowess_grid(pts, "x", "y")
+
+
+# --------------------------------------------------------------------------
+# Clean review table
+# --------------------------------------------------------------------------
+
+def invalid_reason(known_hotel) -> "Column":
+    r = F.col("ratings_overall")
+    return (F.when(r.isNotNull() & ((r < 1) | (r > 5)), F.lit("ratings_overall outside 1 to 5"))
+            .when(~known_hotel, F.lit("offering_id matches no hotel")))
+
+
+def _with_validity(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
+    ids = broadcast_if_small(hotels.select(F.col("id").alias("_hid")).distinct())
+    j = reviews.join(ids, reviews.offering_id == ids._hid, "left")
+    return j.withColumn("reason", invalid_reason(F.col("_hid").isNotNull())).drop("_hid")
+
+
+def clean_reviews(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Valid reviews, one row per id, with the year and flattened aspect ratings."""
+    v = _with_validity(hotels, reviews).where(F.col("reason").isNull()).dropDuplicates(["id"])
+    return v.select(
+        "id", "offering_id", "author_id", "date", F.year("date").alias("review_year"), "ratings_overall",
+        *[F.col("ratings")[a].alias(a) for a in ASPECTS],
+        "num_helpful_votes", "author_num_helpful_votes", "title", "text")
+
+
+def quarantined_reviews(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
+    return _with_validity(hotels, reviews).where(F.col("reason").isNotNull())
+
+
+def hotel_reviews_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    hotels, reviews = _tables(spark, base_dir)
+    return clean_reviews(hotels, reviews)
+
+
+def ingest_reviews_jsonl(spark: SparkSession, hotels_path: str, reviews_path: str, out_path: str,
+                         quarantine_path: str) -> None:
+    """Batch job: raw JSON-lines hotels and reviews in; clean table partitioned by year out.
+
+    Both outputs are replaced on rerun (dynamic overwrite is not used), so
+    running twice on the same input gives the same table, never extra rows.
+    """
+    from tablecraft.sources.readers import read_named_jsonl
+    from tablecraft.sources.writers import write_parquet
+
+    hotels = read_named_jsonl(spark, hotels_path, "hotels")
+    reviews = read_named_jsonl(spark, reviews_path, "hotel_reviews")
+    write_parquet(quarantined_reviews(hotels, reviews), quarantine_path)
+    write_parquet(clean_reviews(hotels, reviews), out_path, partition_by=["review_year"])
+
+
+HOTEL_REVIEWS_INGEST_SQL = """
+WITH v AS (SELECT DISTINCT r.* FROM hotel_reviews r JOIN (SELECT DISTINCT id AS hid FROM hotels) h ON r.offering_id = h.hid
+           WHERE r.ratings_overall IS NULL OR r.ratings_overall BETWEEN 1 AND 5)
+SELECT id, offering_id, author_id, date, year(date)::INTEGER AS review_year, ratings_overall,
+  ratings.service AS service, ratings.cleanliness AS cleanliness, ratings.value AS value, ratings.location AS location,
+  ratings.rooms AS rooms, ratings.sleep_quality AS sleep_quality, num_helpful_votes, author_num_helpful_votes, title, text
+FROM v
+"""
+
+HELPFUL_RATING_KDE_2D_SQL = """
+WITH r AS (SELECT DISTINCT id, ratings_overall AS px, ln(1 + num_helpful_votes) AS py FROM hotel_reviews
+           WHERE ratings_overall IS NOT NULL),
+c AS (SELECT count(*) AS n, covar_samp(px, px) AS a, covar_samp(px, py) AS b, covar_samp(py, py) AS d FROM r),
+h AS (SELECT n, a * pow(n, -1.0/3) AS a, b * pow(n, -1.0/3) AS b, d * pow(n, -1.0/3) AS d FROM c),
+k AS (SELECT n, a, b, d, a * d - b * b AS det FROM h),
+g AS (SELECT x, y FROM (SELECT unnest([1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5.0]) AS x),
+                      (SELECT unnest([0.0,0.5,1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5.0]) AS y))
+SELECT g.x, g.y, sum(exp(-0.5 * ((d / det) * (g.x - px) * (g.x - px) - 2 * (b / det) * (g.x - px) * (g.y - py)
+                              + (a / det) * (g.y - py) * (g.y - py)))) / (2 * pi() * sqrt(det) * n) AS density
+FROM g, r, k GROUP BY g.x, g.y, n, a, b, d, det
+"""
