@@ -29,9 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     they survive the loss of an executor.  The setting must come from the
     cluster configuration; jobs never invent a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
     return root.rstrip("/")
@@ -40,6 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 _SHIPPED: set[str] = set()
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the cluster's checkpoint folder; only when none is configured, set ``fallback``.
+
+    Meant for tests and local runs, where no shared folder is configured.
+    """
+    sc = spark.sparkContext
+    if not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
+        sc.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (like ``--py-files``).
 

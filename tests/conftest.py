@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from tablecraft.session import build_session
+from tablecraft.session import build_session, ensure_checkpoint_dir
 
 
 def data_root() -> str:
@@ -22,8 +22,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", shuffle_partitions=4, app="tablecraft-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tablecraft-ckpt-"))
+    ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="tablecraft-ckpt-"))
     yield s
 
 
