@@ -19,9 +19,14 @@ PLAIN_WORD_PATTERN = r"[\p{L}\p{N}_]+"
 # Unicode White_Space code points, written out so that every engine agrees.
 WHITE_SPACE_CLASS = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
-# A maximal run of non-white-space characters.
+# A maximal run of non-white-space characters, written out (for engines
+# whose \S is ASCII-only) ...
 NON_SPACE_RUN = "[^" + WHITE_SPACE_CLASS + "]+"
 
+# ... and the same run in Java's Unicode mode, where \s is White_Space;
+# this form is several times faster in Spark.
+NON_SPACE_RUN_UNICODE = r"(?U)\S+"
+
 # Words of four or more ASCII letters, the input of stemming.
 ASCII_WORD_4 = "^[A-Za-z]{4,}$"
 
@@ -33,7 +38,7 @@ def words(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
 
 def whitespace_word_count(text: Column | str) -> Column:
     """Number of maximal runs of non-white-space characters."""
-    return F.regexp_count(_col(text), F.lit(NON_SPACE_RUN)).cast("long")
+    return F.regexp_count(_col(text), F.lit(NON_SPACE_RUN_UNICODE)).cast("long")
 
 
 def lines(text: Column | str) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_position(df: DataFrame, order_by: list[Column], name: str = "position", num_partitions: int | None = None) -> DataFrame:
+def global_position(df: DataFrame, order_by: list[Column], name: str = "position", num_partitions: int | None = None,
+                    total: str | None = None) -> DataFrame:
     """1-based position of every row in a global sort order, computed in parallel.
 
     An ``OVER (ORDER BY ...)`` window with no partition runs in one task.
@@ -18,15 +19,19 @@ def global_position(df: DataFrame, order_by: list[Column], name: str = "position
     ranged = df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: these windows run over a table of size n.
     offsets = counts.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+        F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_tot"),
     ).fillna(0, ["_off"])
-    return (
+    out = (
         local.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
-        .drop("_pid", "_local", "_off")
     )
+    if total:
+        out = out.withColumn(total, F.col("_tot").cast("long"))
+    return out.drop("_pid", "_local", "_off", "_tot")
 
 
 def lag_pairs(df: DataFrame, by: list[str], order_by: list[Column], value: str, prev_name: str) -> DataFrame:

@@ -393,13 +393,12 @@ UNION ALL SELECT "end", rank, offering_id, avg_rating, n_rated FROM hi WHERE ran
 def rating_qq_normal(reviews: DataFrame) -> DataFrame:
     """Normal Q-Q points of hotel mean ratings (Filliben plotting positions)."""
     means = hotel_means(reviews).select(F.col("avg_rating").alias("value"))
-    pos = global_position(means, [F.col("value")])
-    n = one_row(means.agg(F.count(F.lit(1)).alias("n")))["n"]
-    i = F.col("position").cast("double")
-    mn = 0.5 ** (1.0 / n) if n else 0.5
-    m = (F.when(F.col("position") == n, F.lit(mn))
-         .when(F.col("position") == 1, F.lit(1.0 - mn))
-         .otherwise((i - 0.3175) / F.lit(n + 0.365)))
+    pos = global_position(means, [F.col("value")], total="_n")
+    i, n = F.col("position").cast("double"), F.col("_n").cast("double")
+    mn = F.pow(F.lit(0.5), F.lit(1.0) / n)
+    m = (F.when(F.col("position") == F.col("_n"), mn)
+         .when(F.col("position") == 1, 1.0 - mn)
+         .otherwise((i - 0.3175) / (n + 0.365)))
     return D.with_workers(pos).select("position", "value", D.norm_ppf_udf(m).alias("theoretical"))
 
 
