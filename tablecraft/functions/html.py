@@ -98,9 +98,12 @@ class PageReader(HTMLParser):
     def handle_data(self, data):
         if self._skip:
             return
-        for buf in (self._title_buf, self._heading_buf, self._li_buf, self._cell_buf):
+        for buf in (self._title_buf, self._heading_buf, self._cell_buf):
             if buf is not None:
                 buf.append(data)
+        # An outline entry keeps its own text, not that of nested lists.
+        if self._li_buf is not None and self._list_depth == 1:
+            self._li_buf.append(data)
 
     def close(self):
         super().close()

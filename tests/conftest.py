@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -39,34 +38,3 @@ def sf_mid() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tablecraft-test-")
-
-
-def normalize(value, places: int = 6):
-    """Comparable form of a cell: floats rounded to ``places`` significant digits."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        if value == 0:
-            return 0.0
-        return float(f"{value:.{places}g}")
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v, places) for v in value)
-    try:
-        import decimal
-        if isinstance(value, decimal.Decimal):
-            return normalize(float(value), places)
-    except ImportError:
-        pass
-    if hasattr(value, "isoformat") and not isinstance(value, str):
-        return value.isoformat()
-    return value
-
-
-def rows_of(df, places: int = 6):
-    return [tuple(normalize(v, places) for v in r) for r in df.collect()]
-
-
-def sorted_rows(rows):
-    return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
