@@ -65,6 +65,7 @@ def quarantined_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def book_reviews_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed book reviews with parsed vote counts and list fields; malformed rows set aside."""
     return typed_reviews(_reviews(spark, base_dir))
 
 
@@ -119,6 +120,7 @@ def author_category_ratings(reviews: DataFrame, min_share: float = 0.25) -> Data
 
 
 def book_author_category_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean score and reviewer counts per author and category over helpful reviews."""
     return author_category_ratings(_reviews(spark, base_dir))
 
 
@@ -158,6 +160,7 @@ def approval_vs_engagement(reviews: DataFrame, min_reviews: int = 10) -> DataFra
 
 
 def book_approval_vs_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation and line of positive-score share against log review count per book."""
     return approval_vs_engagement(_reviews(spark, base_dir))
 
 
@@ -181,6 +184,7 @@ def review_sample_strata(reviews: DataFrame, quotas: dict | None = None, seed: i
 
 
 def book_review_sample_strata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An exact-size seeded sample of reviews from each score."""
     return review_sample_strata(_reviews(spark, base_dir))
 
 
@@ -194,4 +198,5 @@ def book_sample(reviews: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
 
 
 def book_sample_n(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exactly 1000 reviews drawn without replacement by seed."""
     return book_sample(_reviews(spark, base_dir))

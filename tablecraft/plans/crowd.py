@@ -44,6 +44,7 @@ def item_table(votes: DataFrame, quorum: int = 2) -> DataFrame:
 
 
 def crowd_item_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per labelled post: vote totals per stance and targeting, and its majority stances."""
     return item_table(_votes(spark, base_dir))
 
 
@@ -75,6 +76,7 @@ def agreement(votes: DataFrame, thresholds=(1, 2, 3)) -> DataFrame:
 
 
 def vote_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of posts with at least one, two and three votes for each stance."""
     return agreement(_votes(spark, base_dir))
 
 
@@ -110,6 +112,7 @@ def majority_shares_by_month(votes: DataFrame, quorum: int = 2) -> DataFrame:
 
 
 def majority_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly share of posts with each majority stance, and with none."""
     return majority_shares_by_month(_votes(spark, base_dir))
 
 
@@ -132,6 +135,7 @@ def targeted_rate(votes: DataFrame, quorum: int = 2) -> DataFrame:
 
 
 def targeted_rate_by_majority(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Within each majority stance, the share of posts marked as targeting."""
     return targeted_rate(_votes(spark, base_dir))
 
 
@@ -156,6 +160,7 @@ def posts_sample_by_month(votes: DataFrame, quotas: dict | None = None, seed: in
 
 
 def post_sample_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A seeded, fixed-size sample of posts from each chosen month."""
     return posts_sample_by_month(_votes(spark, base_dir))
 
 

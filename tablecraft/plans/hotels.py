@@ -65,6 +65,7 @@ def top_rated_hotels(hotels: DataFrame, reviews: DataFrame, k: int = 100) -> Dat
 
 
 def hotel_top_rated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 100 classed hotels by mean overall rating (ties by hotel id), with hotel attributes."""
     hotels, reviews = _tables(spark, base_dir)
     return top_rated_hotels(hotels, reviews)
 
@@ -94,6 +95,7 @@ def premium_localities(hotels: DataFrame, reviews: DataFrame, min_class: float =
 
 
 def hotel_premium_localities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and mean rating per city for hotels of class 4 and above."""
     hotels, reviews = _tables(spark, base_dir)
     return premium_localities(hotels, reviews)
 
@@ -132,6 +134,7 @@ def class_means_by_locality(hotels: DataFrame, reviews: DataFrame, min_votes: in
 
 
 def hotel_class_means_by_locality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating per city and class among helpful reviews by experienced authors."""
     hotels, reviews = _tables(spark, base_dir)
     return class_means_by_locality(hotels, reviews)
 
@@ -158,6 +161,7 @@ def class_rating_pivot(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def locality_class_rating_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City-by-class table of mean ratings, one column per hotel class."""
     hotels, reviews = _tables(spark, base_dir)
     return class_rating_pivot(hotels, reviews)
 
@@ -184,6 +188,7 @@ def review_coverage(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def hotel_review_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotels and reviewed hotel ids matched in full, tagged both, left_only or right_only."""
     hotels, reviews = _tables(spark, base_dir)
     return review_coverage(hotels, reviews)
 
@@ -214,6 +219,7 @@ def reviews_of_top_localities(hotels: DataFrame, reviews: DataFrame, n: int = 10
 
 
 def top_locality_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews of hotels in the ten cities with the most reviews, with each city's rank."""
     hotels, reviews = _tables(spark, base_dir)
     return reviews_of_top_localities(hotels, reviews)
 
@@ -242,6 +248,7 @@ def duplicate_report(reviews: DataFrame) -> DataFrame:
 
 
 def review_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many review ids repeat and how many surplus rows the repeats add."""
     return duplicate_report(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -269,6 +276,7 @@ def null_profile(df: DataFrame, struct_fields: dict[str, list[str]] | None = Non
 
 
 def review_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null count of every review column and of each aspect inside the ratings struct."""
     return null_profile(read_table(spark, base_dir, "hotel_reviews"), {"ratings": ASPECTS})
 
 
@@ -280,6 +288,7 @@ def monthly_means(reviews: DataFrame) -> DataFrame:
 
 
 def monthly_review_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and mean rating per calendar month of the review date."""
     return monthly_means(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -298,6 +307,7 @@ def daily_review_spine(reviews: DataFrame) -> DataFrame:
 
 
 def hotel_daily_review_spine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily review counts per hotel with no gaps between its first and last review day."""
     return daily_review_spine(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -318,6 +328,7 @@ def rating_lag(reviews: DataFrame) -> DataFrame:
 
 
 def author_rating_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each review's rating beside the same author's previous rating."""
     return rating_lag(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -350,6 +361,7 @@ def above_mean_flag(reviews: DataFrame) -> DataFrame:
 
 
 def hotel_above_mean_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotels labelled high or low against the mean of hotel mean ratings."""
     return above_mean_flag(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -377,6 +389,7 @@ def rating_extremes(reviews: DataFrame, min_reviews: int = 5, k: int = 10) -> Da
 
 
 def hotel_rating_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten lowest and ten highest rated hotels with at least five rated reviews."""
     return rating_extremes(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -403,6 +416,7 @@ def rating_qq_normal(reviews: DataFrame) -> DataFrame:
 
 
 def hotel_rating_qq_normal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normal Q-Q points of hotel mean ratings."""
     return rating_qq_normal(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -423,6 +437,7 @@ def quantiles_approx_by_locality(hotels: DataFrame, reviews: DataFrame, accuracy
 
 
 def hotel_rating_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate rating quartiles per city from mergeable one-pass summaries."""
     hotels, reviews = _tables(spark, base_dir)
     return quantiles_approx_by_locality(hotels, reviews)
 
@@ -451,6 +466,7 @@ def distinct_authors_approx(hotels: DataFrame, reviews: DataFrame, rsd: float =
 
 
 def locality_distinct_authors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct authors per city (HyperLogLog), exact for small cities."""
     hotels, reviews = _tables(spark, base_dir)
     return distinct_authors_approx(hotels, reviews)
 
@@ -477,6 +493,7 @@ def rating_anova(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def rating_by_class_anova(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-way ANOVA of overall rating across hotel classes."""
     hotels, reviews = _tables(spark, base_dir)
     return rating_anova(hotels, reviews)
 
@@ -488,6 +505,7 @@ def rating_ols(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def rating_on_class_ols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares line of overall rating on hotel class with errors, t and p."""
     hotels, reviews = _tables(spark, base_dir)
     return rating_ols(hotels, reviews)
 
@@ -502,6 +520,7 @@ def describe_by_class(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def rating_describe_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, deviation, quantiles and range of rating per hotel class."""
     hotels, reviews = _tables(spark, base_dir)
     return describe_by_class(hotels, reviews)
 
@@ -529,6 +548,7 @@ def density_by_class(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def rating_density_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaussian kernel density of rating per class on a fixed grid, also share-scaled."""
     hotels, reviews = _tables(spark, base_dir)
     return density_by_class(hotels, reviews)
 
@@ -541,6 +561,7 @@ def violin_by_class(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def rating_violin_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density grid and quartiles of rating per class (the numbers behind a violin plot)."""
     hotels, reviews = _tables(spark, base_dir)
     return violin_by_class(hotels, reviews)
 
@@ -559,6 +580,7 @@ def yearly_mean_ci(reviews: DataFrame, level: float = 0.95) -> DataFrame:
 
 
 def yearly_rating_mean_ci(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating per review year with a Student-t 95% interval."""
     return yearly_mean_ci(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -576,6 +598,7 @@ def seasonal_adjust(reviews: DataFrame) -> DataFrame:
 
 
 def monthly_rating_seasonal_adjust(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly mean rating adjusted for its calendar-month mean."""
     return seasonal_adjust(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -618,6 +641,7 @@ def aspect_correlations(reviews: DataFrame) -> DataFrame:
 
 
 def aspect_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every pair among overall rating and the six aspects."""
     return aspect_correlations(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -640,6 +664,7 @@ def aspect_z(reviews: DataFrame) -> DataFrame:
 
 
 def aspect_zscores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every review's aspect ratings as z-scores."""
     return aspect_z(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -665,6 +690,7 @@ def aspect_pairs(reviews: DataFrame) -> DataFrame:
 
 
 def aspect_pair_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joint value counts of every pair of aspect ratings."""
     return aspect_pairs(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -731,6 +757,7 @@ def kde_2d(reviews: DataFrame) -> DataFrame:
 
 
 def helpful_rating_kde_2d(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bivariate kernel density of rating against log helpful votes."""
     return kde_2d(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -774,6 +801,7 @@ def hexbin_counts(reviews: DataFrame, gridsize: int = 20) -> DataFrame:
 
 
 def rating_hexbin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review counts per hexagonal cell of rating against log helpful votes."""
     return hexbin_counts(read_table(spark, base_dir, "hotel_reviews"))
 
 
@@ -818,6 +846,7 @@ def quarantined_reviews(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def hotel_reviews_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean review table: invalid rows set aside, one row per review id."""
     hotels, reviews = _tables(spark, base_dir)
     return clean_reviews(hotels, reviews)
 

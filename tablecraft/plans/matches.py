@@ -82,6 +82,7 @@ def quarantined_players(players: DataFrame) -> DataFrame:
 
 
 def match_players_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed, de-duplicated player match rows; unusable rows set aside."""
     return typed_players(_players(spark, base_dir))
 
 
@@ -126,6 +127,7 @@ def frequent_member_scores(players: DataFrame, min_rows: int = 10) -> DataFrame:
 
 
 def member_match_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-match scores of players with at least ten usable rows."""
     return frequent_member_scores(_players(spark, base_dir))
 
 
@@ -151,6 +153,7 @@ def normalized_member_scores(players: DataFrame, min_rows: int = 10) -> DataFram
 
 
 def member_normalized_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each frequent player's mean share of the team's absolute score, rounded up."""
     return normalized_member_scores(_players(spark, base_dir))
 
 
@@ -176,6 +179,7 @@ def largest_matchup_gap(players: DataFrame) -> DataFrame:
 
 
 def matchup_largest_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per match, the same-role winner/loser pairs with the largest score gap."""
     return largest_matchup_gap(_players(spark, base_dir))
 
 
@@ -200,6 +204,7 @@ def participation(players: DataFrame) -> DataFrame:
 
 
 def summoner_participation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wins, losses and matches per player."""
     return participation(_players(spark, base_dir))
 
 
@@ -231,6 +236,7 @@ def score_trend(players: DataFrame, min_rows: int = 10) -> DataFrame:
 
 
 def summoner_score_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per frequent player, the linear trend of score over the match sequence."""
     return score_trend(_players(spark, base_dir))
 
 
@@ -250,6 +256,7 @@ def sample_players(players: DataFrame, n: int = 100, seed: int = 42) -> DataFram
 
 
 def sample_summoners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All match rows of a seeded random choice of 100 players."""
     return sample_players(_players(spark, base_dir))
 
 
@@ -263,6 +270,7 @@ def role_box(players: DataFrame) -> DataFrame:
 
 
 def role_score_box(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot numbers of score per predicted role."""
     return role_box(_players(spark, base_dir))
 
 

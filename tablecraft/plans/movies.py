@@ -55,6 +55,7 @@ def normalize(movies: DataFrame) -> DataFrame:
 
 
 def movie_normalize_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Film list fields split into bridge rows (film, list, position, value)."""
     return normalize(_movies(spark, base_dir))
 
 
@@ -83,6 +84,7 @@ def top_genres_in_country(movies: DataFrame, country: str = "USA", k: int = 5) -
 
 
 def movie_top_genres_in_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five genres by mean rating among films first listed in the USA."""
     return top_genres_in_country(_movies(spark, base_dir))
 
 
@@ -121,6 +123,7 @@ def top_directors_in_period(movies: DataFrame, lo: int = 1980, hi: int = 2010, m
 
 
 def movie_top_directors_in_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top directors by mean rating over 1980-2010 with at least two films."""
     return top_directors_in_period(_movies(spark, base_dir))
 
 
@@ -157,6 +160,7 @@ def frequent_actor_pairs(movies: DataFrame, min_rating: float = 9.0, min_count:
 
 
 def movie_frequent_actor_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actor pairs sharing at least two films rated above 9."""
     return frequent_actor_pairs(_movies(spark, base_dir))
 
 
@@ -179,6 +183,7 @@ def decade_ratings(movies: DataFrame) -> DataFrame:
 
 
 def movie_decade_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films and mean rating per release decade."""
     return decade_ratings(_movies(spark, base_dir))
 
 
@@ -198,6 +203,7 @@ def genres_in_every_decade(movies: DataFrame) -> DataFrame:
 
 
 def movie_genres_in_every_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genres present in every release decade."""
     return genres_in_every_decade(_movies(spark, base_dir))
 
 
@@ -221,6 +227,7 @@ def genre_profile(movies: DataFrame) -> DataFrame:
 
 
 def movie_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre, mean and median rating after keeping one film per title."""
     return genre_profile(_movies(spark, base_dir))
 
 

@@ -56,6 +56,7 @@ def title_links(pages: DataFrame, href_pattern: str = "^https?://") -> DataFrame
 
 
 def page_title_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title and number of absolute links of every stored page."""
     return title_links(read_table(spark, base_dir, "pages"))
 
 
@@ -65,4 +66,5 @@ def structured_extract(pages: DataFrame) -> DataFrame:
 
 
 def page_structured_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First heading, outline, key-value pairs and header-named tables of every page."""
     return structured_extract(read_table(spark, base_dir, "pages"))

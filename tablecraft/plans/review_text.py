@@ -42,6 +42,7 @@ def word_counts(reviews: DataFrame) -> DataFrame:
 
 
 def review_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Case-sensitive count of every word over all review texts."""
     return word_counts(_reviews(spark, base_dir))
 
 
@@ -70,6 +71,7 @@ def corpus_size(reviews: DataFrame) -> DataFrame:
 
 
 def review_corpus_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, words and characters of all review texts."""
     return corpus_size(_reviews(spark, base_dir))
 
 
@@ -87,6 +89,7 @@ def lines_with_prefix(reviews: DataFrame, prefix: str = "T") -> DataFrame:
 
 
 def review_lines_with_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review text lines that start with 'T'."""
     return lines_with_prefix(_reviews(spark, base_dir))
 
 
@@ -108,6 +111,7 @@ def token_lengths_by_year(reviews: DataFrame) -> DataFrame:
 
 
 def mean_token_length_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrence-weighted mean word length per review year."""
     return token_lengths_by_year(_reviews(spark, base_dir))
 
 
@@ -138,6 +142,7 @@ def stem_counts(reviews: DataFrame, by_year: bool = True) -> DataFrame:
 
 
 def review_stem_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Porter stem counts per review year."""
     out = stem_counts(_reviews(spark, base_dir))
     return out.select(F.col("year").cast("int"), "stem", "count")
 
@@ -151,6 +156,7 @@ def top_stems_by_length(reviews: DataFrame) -> DataFrame:
 
 
 def top_stem_by_length(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most frequent Porter stem of each stem length."""
     return top_stems_by_length(_reviews(spark, base_dir))
 
 
@@ -182,6 +188,7 @@ def class_keywords(reviews: DataFrame, min_count: int = 1000, pos_min: float = 5
 
 
 def rating_class_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-ratio scores of frequent words for 5-star and low-rated reviews."""
     return class_keywords(_reviews(spark, base_dir))
 
 
@@ -235,6 +242,7 @@ def top_words_approx(reviews: DataFrame, support: float = 0.001, error: float =
 
 
 def review_top_words_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-pass heavy-hitter words with bounded count error."""
     return top_words_approx(_reviews(spark, base_dir))
 
 
@@ -251,6 +259,7 @@ def length_histogram(reviews: DataFrame, bins: int = 20) -> DataFrame:
 
 
 def review_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Equal-width histogram of review length in words."""
     return length_histogram(_reviews(spark, base_dir))
 
 
@@ -278,6 +287,7 @@ def length_tails(reviews: DataFrame, lo: float = 0.01, hi: float = 0.99) -> Data
 
 
 def review_length_tails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews below the 1st or above the 99th length percentile."""
     return length_tails(_reviews(spark, base_dir))
 
 

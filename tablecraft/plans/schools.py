@@ -39,6 +39,7 @@ def state_panel(districts: DataFrame) -> DataFrame:
 
 
 def state_finance_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """School finance measures summed per state and year."""
     return state_panel(_districts(spark, base_dir))
 
 
@@ -69,6 +70,7 @@ def education_long(education: DataFrame) -> DataFrame:
 
 
 def county_education_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County education sheet unpivoted to one row per area and period."""
     return education_long(read_table(spark, base_dir, "county_education"))
 
 
@@ -91,6 +93,7 @@ def labour_long(labour: DataFrame) -> DataFrame:
 
 
 def county_labour_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County labour sheet unpivoted to one row per area and year, counts parsed."""
     return labour_long(read_table(spark, base_dir, "county_labour"))
 
 
@@ -137,6 +140,7 @@ def spending_attainment(districts: DataFrame, education: DataFrame) -> DataFrame
 
 
 def spending_vs_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instruction spending share per state beside mean adult education levels."""
     return spending_attainment(_districts(spark, base_dir), read_table(spark, base_dir, "county_education"))
 
 
@@ -186,6 +190,7 @@ def spending_employment(districts: DataFrame, labour: DataFrame, lo: int = 2000,
 
 
 def spending_vs_employment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instruction and support spending shares beside pooled employment ratios."""
     return spending_employment(_districts(spark, base_dir), read_table(spark, base_dir, "county_labour"))
 
 
@@ -224,6 +229,7 @@ def spending_trend(districts: DataFrame) -> DataFrame:
 
 
 def district_spending_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state, the linear trend of spending per pupil over the years."""
     return spending_trend(_districts(spark, base_dir))
 
 
@@ -262,6 +268,7 @@ def pca_table(districts: DataFrame) -> DataFrame:
 
 
 def district_measure_pca(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Principal components of the standardized district finance measures."""
     return pca_table(_districts(spark, base_dir))
 
 
@@ -274,6 +281,7 @@ def pca_scores(districts: DataFrame, k: int = 2) -> DataFrame:
 
 
 def district_pca_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """District-year rows projected on the first two principal components."""
     return pca_scores(_districts(spark, base_dir))
 
 
@@ -304,6 +312,7 @@ def factor_analysis(districts: DataFrame, k: int = 3, rotation: str = "promax")
 
 
 def district_factor_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minimum-residual factor analysis of the finance measures, promax-rotated."""
     return factor_analysis(_districts(spark, base_dir))
 
 
@@ -331,6 +340,7 @@ def cluster_tree(districts: DataFrame) -> DataFrame:
 
 
 def state_cluster_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete-linkage merge tree of states by mean finance profile."""
     return cluster_tree(_districts(spark, base_dir))
 
 
@@ -349,4 +359,5 @@ def column_clusters(districts: DataFrame) -> DataFrame:
 
 
 def measure_column_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average-linkage merge tree of the finance measures by correlation profile."""
     return column_clusters(_districts(spark, base_dir))

@@ -53,6 +53,7 @@ def outcome_rates(stops: DataFrame, min_stops: int = 5000) -> DataFrame:
 
 
 def stop_outcome_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contraband, arrest and frisk rates per race for groups above 5,000 stops."""
     return outcome_rates(_stops(spark, base_dir))
 
 
@@ -96,6 +97,7 @@ def stop_disparity(stops: DataFrame, population: DataFrame) -> DataFrame:
 
 
 def precinct_stop_disparity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per precinct, group shares of stops beside group shares of residents."""
     return stop_disparity(_stops(spark, base_dir), read_table(spark, base_dir, "precinct_population"))
 
 
@@ -164,6 +166,7 @@ def quarantined_stops(stops: DataFrame) -> DataFrame:
 
 
 def stops_typed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed stop records; rows with an invalid stop date set aside."""
     return typed_stops(_stops(spark, base_dir))
 
 
@@ -198,6 +201,7 @@ def race_sex_crosstab(stops: DataFrame) -> DataFrame:
 
 
 def stop_race_sex_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stops by race and sex, zero-filled."""
     return race_sex_crosstab(_stops(spark, base_dir))
 
 
@@ -234,6 +238,7 @@ def race_frisk_chi_square(stops: DataFrame) -> DataFrame:
 
 
 def stop_race_frisk_chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chi-square test of independence of race and being frisked."""
     return race_frisk_chi_square(_stops(spark, base_dir))
 
 
@@ -249,6 +254,7 @@ def outcome_mosaic(stops: DataFrame) -> DataFrame:
 
 
 def stop_outcome_mosaic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Race shares and frisk shares within race."""
     return outcome_mosaic(_stops(spark, base_dir))
 
 
@@ -273,6 +279,7 @@ def age_bands(stops: DataFrame, edges: list[int] | None = None, labels: list[str
 
 
 def stop_age_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stops per right-closed age band, with a null band for unusable ages."""
     return age_bands(_stops(spark, base_dir))
 
 
@@ -301,6 +308,7 @@ def age_quantile_bins(stops: DataFrame) -> DataFrame:
 
 
 def stop_age_quantile_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four equal-frequency age bins at interpolated quartiles."""
     return age_quantile_bins(_stops(spark, base_dir))
 
 
@@ -327,6 +335,7 @@ def mode_per_column(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def stop_mode_per_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most common value of every stop column and its count."""
     return mode_per_column(_stops(spark, base_dir), [c for c in STOP_COLUMNS if c != "ser_num"])
 
 
@@ -343,6 +352,7 @@ def race_one_hot(stops: DataFrame) -> DataFrame:
 
 
 def stop_race_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stop rows with one 0/1 column per race code."""
     return race_one_hot(_stops(spark, base_dir))
 
 

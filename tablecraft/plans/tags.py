@@ -49,6 +49,7 @@ def daily_tag_average(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def tag_daily_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean upvotes per posting date and tag from raw lines."""
     return daily_tag_average(_lines(spark, base_dir))
 
 
@@ -88,6 +89,7 @@ def cooccurring_pairs(lines: DataFrame, min_count: int = 2, line_col: str = "lin
 
 
 def tag_cooccurring_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag pairs that appear together on at least two lines."""
     return cooccurring_pairs(_lines(spark, base_dir))
 
 
