@@ -64,3 +64,18 @@ def round_ratio(num: Column | str, den: Column | str, places: int, scale: int =
     # half-up rounding below sees the exact quotient to well past ``places``.
     q = F.round(F.try_divide(n, d), places)
     return q.cast(dtype or f"decimal(10,{places})")
+
+
+def impute_range(c: Column | str, key: Column | str, seed: int = 0) -> Column:
+    """From text ``lo-hi``, a reproducible whole number in [lo, hi] chosen by hashing (seed, key)."""
+    s = _col(c)
+    m = s.rlike(r"^\s*[0-9]+\s*-\s*[0-9]+\s*$")
+    lo = F.regexp_extract(s, r"^\s*([0-9]+)", 1).try_cast("bigint")
+    hi = F.regexp_extract(s, r"([0-9]+)\s*$", 1).try_cast("bigint")
+    h = F.xxhash64(F.lit(int(seed)), _col(key))
+    return F.when(m & (hi >= lo), lo + F.pmod(h, hi - lo + 1))
+
+
+def cast_columns(df, types: dict[str, str]):
+    """Cast columns by name; values that do not convert become null (ANSI-safe)."""
+    return df.withColumns({c: F.col(f"`{c}`").try_cast(t) for c, t in types.items()})

@@ -65,3 +65,27 @@ def _regex_quote(s: str) -> str:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def clean_text(text: Column | str, literals: list[str] = (), patterns: list[str] = (r"\[\d+\]",)) -> Column:
+    """Remove literal substrings and regex matches (``[2]``-style footnotes by default), then trim."""
+    c = _col(text)
+    for lit in literals:
+        c = F.replace(c, F.lit(lit), F.lit(""))
+    for pat in patterns:
+        c = F.regexp_replace(c, pat, "")
+    return F.trim(c)
+
+
+def pairs_to_map(cells: Column | str, skip: int = 0) -> Column:
+    """Alternating key, value cells of an array to a map; a repeated key keeps its last value."""
+    arr = F.slice(_col(cells), skip + 1, F.greatest(F.size(_col(cells)) - skip, F.lit(0)))
+    n = F.floor(F.size(arr) / 2)
+    idx = F.sequence(F.lit(0), n - 1)
+    entries = F.transform(F.when(n > 0, idx).otherwise(F.array().cast("array<bigint>")),
+                          lambda i: F.struct(F.element_at(arr, (2 * i + 1).cast("int")).alias("k"),
+                                             F.element_at(arr, (2 * i + 2).cast("int")).alias("v")))
+    # Keep the last entry of each key, then build the map (duplicate keys would fail).
+    rev = F.reverse(entries)
+    keep = F.filter(rev, lambda e, i: ~F.exists(F.slice(rev, 1, i), lambda x: x["k"] == e["k"]))
+    return F.map_from_entries(F.reverse(keep))

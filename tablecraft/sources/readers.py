@@ -49,3 +49,50 @@ def split_fields(df: DataFrame, line_col: str, names: list[str], sep: str = "\t"
     for i, name in enumerate(names):
         out = out.withColumn(name, F.get(parts, i))
     return out
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",",
+                   multiline: bool = False) -> DataFrame:
+    """CSV with a header and either a declared schema or inferred types."""
+    reader = spark.read.option("header", "true").option("sep", sep).option("escape", '"').option("multiLine", str(multiline).lower())
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
+def read_csv_locale(spark: SparkSession, path: str, numeric: list[str], sep: str = ";", decimal: str = ",",
+                    thousands: str = ".") -> DataFrame:
+    """Semicolon-separated CSV with decimal commas: numbers parsed as doubles, the rest kept as strings."""
+    raw = spark.read.option("header", "true").option("sep", sep).option("escape", '"').csv(path)
+    out = raw
+    for c in numeric:
+        s = F.col(f"`{c}`")
+        if thousands:
+            s = F.regexp_replace(s, "[" + "\\" + thousands + "]", "")
+        s = F.regexp_replace(s, "[" + "\\" + decimal + "]", ".")
+        out = out.withColumn(c, s.try_cast("double"))
+    return out
+
+
+def read_json_documents(spark: SparkSession, path: str, schema: str, records_field: str | None = None) -> DataFrame:
+    """One JSON document per file: an object, a record array, or an object holding one (``records_field``)."""
+    df = spark.read.schema(schema).option("multiLine", "true").json(path)
+    if records_field:
+        df = df.select(F.explode(records_field).alias("_r")).select("_r.*")
+    return df
+
+
+def json_column(df: DataFrame, col: str, schema: str, name: str | None = None) -> DataFrame:
+    """Parse a JSON string column with a declared schema."""
+    return df.withColumn(name or col, F.from_json(F.col(col), schema))
+
+
+def json_path(col: str, path: str):
+    """Value at a nested object / array path such as ``$.a.b[0].c``, as a string."""
+    return F.get_json_object(F.col(col), path)
+
+
+def sql_views(spark: SparkSession, query: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
+    """Run SQL over named DataFrames (registered as temporary views), with bound parameters."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query, args=args or {})

@@ -55,3 +55,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_jsonl(df: DataFrame, path: str) -> None:
+    """Write (replace) a table as JSON Lines."""
+    df.write.mode("overwrite").json(path)
