@@ -888,3 +888,32 @@ SELECT g.x, g.y, sum(exp(-0.5 * ((d / det) * (g.x - px) * (g.x - px) - 2 * (b /
                               + (a / det) * (g.y - py) * (g.y - py)))) / (2 * pi() * sqrt(det) * n) AS density
 FROM g, r, k GROUP BY g.x, g.y, n, a, b, d, det
 """
+
+
+# --------------------------------------------------------------------------
+# File-based report jobs
+# --------------------------------------------------------------------------
+
+def write_report(df: DataFrame, path: str) -> None:
+    """One tab-separated file with a header row, rows in the report's order."""
+    from tablecraft.sources.writers import write_delimited
+
+    write_delimited(df, path, sep="\t", header=True, single_file=True)
+
+
+def report_from_jsonl(spark: SparkSession, hotels_path: str, reviews_path: str, out_path: str,
+                      report: str = "top_rated") -> DataFrame:
+    """Batch job: hotels and reviews as JSON lines (declared schemas) in, one ordered TSV report out.
+
+    ``report`` is one of ``top_rated``, ``premium_localities`` or
+    ``class_means_by_locality``.  Returns the report DataFrame.
+    """
+    from tablecraft.sources.readers import read_named_jsonl
+
+    builders = {"top_rated": top_rated_hotels, "premium_localities": premium_localities,
+                "class_means_by_locality": class_means_by_locality}
+    hotels = read_named_jsonl(spark, hotels_path, "hotels")
+    reviews = read_named_jsonl(spark, reviews_path, "hotel_reviews")
+    out = builders[report](hotels, reviews)
+    write_report(out, out_path)
+    return out

@@ -284,3 +284,18 @@ SELECT q.role, q.n::BIGINT AS n, q1, median, q3, lw::BIGINT AS lower_whisker, uw
        (SELECT count(*) FROM r WHERE r.role = q.role AND (r.score < lw OR r.score > uw))::BIGINT AS n_outliers
 FROM q JOIN w USING (role)
 """
+
+
+def report_from_csv(spark: SparkSession, csv_path: str, out_path: str, report: str = "member_match_scores") -> DataFrame:
+    """Batch job: raw match CSV (every column a string) in, one ordered tab-separated report out.
+
+    ``report`` is one of ``member_match_scores``, ``member_normalized_scores``
+    or ``matchup_largest_gap``.
+    """
+    from tablecraft.sources.writers import write_delimited
+
+    builders = {"member_match_scores": frequent_member_scores, "member_normalized_scores": normalized_member_scores,
+                "matchup_largest_gap": largest_matchup_gap}
+    out = builders[report](read_csv_strings(spark, csv_path, RAW_COLUMNS))
+    write_delimited(out, out_path, sep="\t", header=False, single_file=True)
+    return out
