@@ -917,3 +917,42 @@ def report_from_jsonl(spark: SparkSession, hotels_path: str, reviews_path: str,
     out = builders[report](hotels, reviews)
     write_report(out, out_path)
     return out
+
+
+_ASPECT_VARS = ["ratings_overall"] + ASPECTS
+
+ASPECT_CORRELATION_SQL = """
+WITH r AS (SELECT DISTINCT id, ratings_overall, """ + ", ".join(f"ratings.{a} AS {a}" for a in ASPECTS) + """ FROM hotel_reviews)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS var_a, '{b}' AS var_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)::BIGINT AS n, "
+    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 "
+    f"AND var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 "
+    f"THEN corr({a}, {b}) END AS r FROM r"
+    for i, a in enumerate(_ASPECT_VARS) for b in _ASPECT_VARS[i + 1:])
+
+REVIEW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL)::BIGINT AS null_count, count(*)::BIGINT AS row_count FROM hotel_reviews"
+     for c in ["id", "offering_id", "author_id", "author_username", "author_num_helpful_votes", "date", "num_helpful_votes",
+               "ratings_overall", "ratings", "title", "text", "via_mobile", "ingested_at"]]
+    + [f"SELECT 'ratings.{a}' AS column_name, count(*) FILTER (WHERE ratings.{a} IS NULL)::BIGINT AS null_count, count(*)::BIGINT AS row_count FROM hotel_reviews"
+       for a in ASPECTS])
+
+_CLASS_RATINGS_SQL = """
+WITH r AS (SELECT DISTINCT id, offering_id, ratings_overall FROM hotel_reviews WHERE ratings_overall IS NOT NULL),
+j AS (SELECT h.hotel_class, r.ratings_overall AS y FROM r JOIN hotels h ON r.offering_id = h.id WHERE h.hotel_class IS NOT NULL),
+m AS (SELECT hotel_class, count(*) AS n, stddev_samp(y) * pow(count(*), -0.2) AS h,
+             quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q3
+      FROM j GROUP BY hotel_class HAVING count(*) >= 2 AND stddev_samp(y) > 0),
+g AS (SELECT round(0.5 + 0.1 * i, 10) AS x FROM range(51) t(i)),
+d AS (SELECT m.hotel_class, g.x, sum(exp(-0.5 * pow((g.x - j.y) / m.h, 2)) / sqrt(2 * pi())) / (m.n * m.h) AS density
+      FROM m JOIN j USING (hotel_class) CROSS JOIN g GROUP BY m.hotel_class, g.x, m.n, m.h)
+"""
+
+RATING_DENSITY_BY_CLASS_SQL = _CLASS_RATINGS_SQL + """
+SELECT d.hotel_class, d.x, d.density, d.density * m.n / (SELECT sum(n) FROM m) AS scaled_density
+FROM d JOIN m USING (hotel_class)
+"""
+
+RATING_VIOLIN_BY_CLASS_SQL = _CLASS_RATINGS_SQL + """
+SELECT d.hotel_class, d.x, d.density, m.q1, m.median, m.q3 FROM d JOIN m USING (hotel_class)
+"""
