@@ -53,9 +53,14 @@ def recode(col: Column, cases: list[tuple[Column, object]], default=None) -> Col
 
 
 def dedupe_first(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
-    """Keep the first row per key in ``order_by`` (``dropDuplicates`` keeps an arbitrary one)."""
-    w = Window.partitionBy(*[qcol(k) for k in keys]).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Keep the first row per key in ascending ``order_by`` (``dropDuplicates`` keeps an arbitrary one).
+
+    A ``min_by`` aggregate, combined map-side, so a key with very many rows
+    is reduced before the shuffle instead of being sorted in one task.
+    """
+    row = F.struct(*[qcol(c) for c in df.columns])
+    first = df.groupBy(*[qcol(k) for k in keys]).agg(F.min_by(row, F.struct(*order_by)).alias("_r"))
+    return first.select("_r.*")
 
 
 def cut(col: Column, edges: list[float], labels: list[str] | None = None) -> Column:

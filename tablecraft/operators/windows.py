@@ -8,30 +8,49 @@ from pyspark.sql import functions as F
 
 def global_position(df: DataFrame, order_by: list[Column], name: str = "position", num_partitions: int | None = None,
                     total: str | None = None) -> DataFrame:
-    """1-based position of every row in a global sort order, computed in parallel.
+    """1-based position of every row in an ascending global sort order, computed in parallel.
 
     An ``OVER (ORDER BY ...)`` window with no partition runs in one task.
-    Instead the rows are range-partitioned on the sort key, numbered within
-    each partition, and shifted by the row counts of the earlier partitions
-    (a table with one row per partition, broadcast back).
+    Instead, bucket bounds are taken once from a sample of the sort keys (as
+    literals), every row's bucket is a pure function of its key, rows are
+    numbered within their bucket, and each bucket is shifted by the row
+    counts of the buckets before it (a table with one row per bucket).
+    Because buckets depend only on row values, the numbering and the counts
+    agree even when the input is recomputed.  With ``total`` the overall row
+    count is added as that column.  ``order_by`` columns sort ascending,
+    nulls first.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: these windows run over a table of size n.
+    spark = df.sparkSession
+    nb = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*order_by).alias("_k")
+    key_type = df.select(key).schema["_k"].dataType
+    n_all = df.count()
+    frac = min(1.0, 64.0 * nb / max(n_all, 1))
+    sample = df.select(key).sample(False, frac, seed=17).orderBy("_k").collect()
+    bounds = []
+    if sample and nb > 1:
+        for i in range(1, nb):
+            b = sample[min(len(sample) - 1, int(len(sample) * i / nb))]["_k"]
+            if not bounds or b != bounds[-1]:
+                bounds.append(b)
+    k = F.struct(*order_by)
+    bucket = F.lit(0)
+    for b in bounds:
+        lit = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
+        bucket = bucket + F.when(k >= lit, 1).otherwise(0)
+    keyed = df.withColumn("_b", bucket)
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy(*order_by)))
+    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: these windows run over a table of at most nb rows.
     offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+        "_b",
+        (F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
         F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_tot"),
     ).fillna(0, ["_off"])
-    out = (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
-    )
+    out = local.join(F.broadcast(offsets), "_b").withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
     if total:
         out = out.withColumn(total, F.col("_tot").cast("long"))
-    return out.drop("_pid", "_local", "_off", "_tot")
+    return out.drop("_b", "_local", "_off", "_tot")
 
 
 def lag_pairs(df: DataFrame, by: list[str], order_by: list[Column], value: str, prev_name: str) -> DataFrame:

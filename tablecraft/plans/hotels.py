@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions import distributions as D
 from tablecraft.operators import stats as S
 from tablecraft.operators.common import broadcast_if_small, one_row
-from tablecraft.operators.windows import daily_spine, global_position, lag_pairs
+from tablecraft.operators.windows import daily_spine, global_position
 from tablecraft.sources.tables import read_table
 
 ASPECTS = ["service", "cleanliness", "value", "location", "rooms", "sleep_quality"]
@@ -321,10 +321,19 @@ SELECT s.offering_id, s.day, coalesce(c.n, 0)::BIGINT AS n_reviews FROM s LEFT J
 
 
 def rating_lag(reviews: DataFrame) -> DataFrame:
-    """Each review's rating beside the author's previous review's rating (by date, id)."""
+    """Each review's rating beside the author's previous review's rating (by date, id).
+
+    Rows get their position in one distributed sort on (author, date, id);
+    the previous review is the row at position - 1 when it has the same
+    author.  The equi-join on position is uniform, so a very prolific author
+    is spread over many tasks instead of one window partition.
+    """
     r = distinct_reviews(reviews, ["author_id", "date", "ratings_overall"]).where(F.col("ratings_overall").isNotNull())
-    out = lag_pairs(r, ["author_id"], [F.col("date"), F.col("id")], "ratings_overall", "prev_rating")
-    return out.select("author_id", "id", "ratings_overall", "prev_rating")
+    pos = global_position(r, [F.col("author_id"), F.col("date"), F.col("id")], "_pos")
+    prev = pos.select((F.col("_pos") + 1).alias("_pos"), F.col("author_id").alias("_pa"),
+                      F.col("ratings_overall").alias("prev_rating"))
+    j = pos.join(prev, "_pos").where(F.col("_pa") == F.col("author_id"))
+    return j.select("author_id", "id", "ratings_overall", "prev_rating")
 
 
 def author_rating_lag(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -457,8 +466,8 @@ def distinct_authors_approx(hotels: DataFrame, reviews: DataFrame, rsd: float =
     est = rh.groupBy("locality").agg(
         F.approx_count_distinct("author_id", rsd).alias("approx_authors"),
         F.count(F.lit(1)).alias("n_reviews"))
-    small = est.where(F.col("approx_authors") < exact_below).select("locality")
-    exact = (rh.join(F.broadcast(small), "locality").distinct()
+    small = broadcast_if_small(est.where(F.col("approx_authors") < exact_below).select("locality"))
+    exact = (rh.join(small, "locality").distinct()
              .groupBy("locality").agg(F.count("author_id").alias("exact")))
     return est.join(exact, "locality", "left").select(
         "locality", F.coalesce("exact", "approx_authors").cast("long").alias("approx_authors"),

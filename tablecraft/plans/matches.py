@@ -7,7 +7,7 @@ Each usable row gets ``score = 2*kill + assist - 3*death``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.numbers import DIGITS, is_digits
@@ -139,11 +139,16 @@ ORDER BY score DESC, num_match DESC, summoner_id, match_id
 
 
 def normalized_member_scores(players: DataFrame, min_rows: int = 10) -> DataFrame:
-    """Ceiling of each frequent player's mean share of their team's absolute score."""
+    """Ceiling of each frequent player's mean share of their team's absolute score.
+
+    Team totals are a grouped aggregate joined back on (match, side), so even
+    a team key holding a large share of rows is combined map-side and the
+    join is split by adaptive skew handling.
+    """
     u = usable_rows(players).select("summoner_id", "match_id", "winner", "score")
-    team = Window.partitionBy("match_id", "winner")
-    team_abs = F.abs(F.sum("score").over(team))
-    shares = u.withColumn("share", F.col("score") / F.when(team_abs == 0, F.lit(1)).otherwise(team_abs).cast("double"))
+    teams = u.groupBy("match_id", "winner").agg(F.abs(F.sum("score")).alias("team_abs"))
+    shares = u.join(teams, ["match_id", "winner"]).withColumn(
+        "share", F.col("score") / F.when(F.col("team_abs") == 0, F.lit(1)).otherwise(F.col("team_abs")).cast("double"))
     g = shares.groupBy("summoner_id").agg(F.avg("share").alias("m"), F.count(F.lit(1)).alias("num_match"))
     # Round away floating-point noise first, so an exactly whole mean is not pushed up.
     return (g.where(F.col("num_match") >= min_rows)
@@ -166,15 +171,36 @@ FROM sh GROUP BY sid HAVING count(*) >= 10 ORDER BY avg_nor_score DESC, num_matc
 
 
 def largest_matchup_gap(players: DataFrame) -> DataFrame:
-    """Per match, same-role winner/loser pairs with the largest score gap (ties kept)."""
+    """Per match, same-role winner/loser pairs with the largest score gap (ties kept).
+
+    The largest |winner - loser| gap of a (match, role) is reached between
+    side extremes: max(winner) - min(loser) or max(loser) - min(winner).  So
+    the gaps come from per-(match, role) extremes, and only rows at those
+    extremes are joined -- every joined pair is a result pair, and no match
+    ever expands into all of its winner x loser pairs.
+    """
     u = usable_rows(players).where(F.col("predicted_role").isNotNull()) \
-        .select("summoner_id", "match_id", "winner", "predicted_role", "score")
-    w = u.where(F.col("winner") == 1).select("match_id", "predicted_role", F.col("summoner_id").alias("sw"), F.col("score").alias("scw"))
-    lo = u.where(F.col("winner") == 0).select("match_id", "predicted_role", F.col("summoner_id").alias("sl"), F.col("score").alias("scl"))
-    pairs = w.join(lo, ["match_id", "predicted_role"]).withColumn("diff", F.abs(F.col("scw") - F.col("scl")))
-    best = pairs.withColumn("_max", F.max("diff").over(Window.partitionBy("match_id"))).where(F.col("diff") == F.col("_max"))
-    return (best.select("match_id", F.col("predicted_role").alias("common_role"), F.col("diff").cast("long"),
-                        F.greatest("sw", "sl").alias("s1"), F.least("sw", "sl").alias("s2"))
+        .select("summoner_id", "match_id", "winner", F.col("predicted_role").alias("role"), "score")
+    ext = u.groupBy("match_id", "role").agg(
+        F.max(F.when(F.col("winner") == 1, F.col("score"))).alias("w_hi"),
+        F.min(F.when(F.col("winner") == 1, F.col("score"))).alias("w_lo"),
+        F.max(F.when(F.col("winner") == 0, F.col("score"))).alias("l_hi"),
+        F.min(F.when(F.col("winner") == 0, F.col("score"))).alias("l_lo"),
+    ).where(F.col("w_hi").isNotNull() & F.col("l_hi").isNotNull())
+    ext = ext.withColumn("gap", F.greatest(F.col("w_hi") - F.col("l_lo"), F.col("l_hi") - F.col("w_lo")))
+    best = ext.groupBy("match_id").agg(F.max("gap").alias("best"))
+    roles = ext.join(best, "match_id").where(F.col("gap") == F.col("best"))
+    # Two ways to reach the gap: (winner at max, loser at min) and (winner at min, loser at max).
+    ends = roles.select("match_id", "role", "best", F.explode(F.array(
+        F.struct(F.col("w_hi").alias("ws"), F.col("l_lo").alias("ls")),
+        F.struct(F.col("w_lo").alias("ws"), F.col("l_hi").alias("ls")))).alias("e")) \
+        .where(F.abs(F.col("e.ws") - F.col("e.ls")) == F.col("best")) \
+        .select("match_id", "role", "best", F.col("e.ws").alias("ws"), F.col("e.ls").alias("ls")).distinct()
+    w = u.where(F.col("winner") == 1).select("match_id", "role", F.col("summoner_id").alias("sw"), F.col("score").alias("ws"))
+    lo = u.where(F.col("winner") == 0).select("match_id", "role", F.col("summoner_id").alias("sl"), F.col("score").alias("ls"))
+    pairs = ends.join(w, ["match_id", "role", "ws"]).join(lo, ["match_id", "role", "ls"])
+    return (pairs.select("match_id", F.col("role").alias("common_role"), F.col("best").cast("long").alias("diff"),
+                         F.greatest("sw", "sl").alias("s1"), F.least("sw", "sl").alias("s2"))
             .orderBy(F.desc("diff"), "common_role", "match_id", "s1", "s2"))
 
 

@@ -230,3 +230,30 @@ def test_report_writers_keep_order(spark, scratch):
     assert len(parts) == 1
     back = spark.read.option("header", "true").option("escape", '"').csv(os.path.join(scratch, "csv"))
     assert [tuple(r) for r in back.collect()] == [("1", None), ("2", 'b,"q"'), ("3", "c")]
+
+
+def test_qq_points_match_brute_force(spark):
+    import math as _m
+
+    from tablecraft.functions.distributions import norm_ppf
+
+    rows = [(i, 100 + i % 9, float(1 + (i * 7) % 5), "t", D0) for i in range(90)]
+    r = reviews_df(spark, rows)
+    got = [(x["position"], x["value"], x["theoretical"]) for x in hotels.rating_qq_normal(r).orderBy("position").collect()]
+    means = sorted(sum(v for _, h, v, _, _ in rows if h == k) / sum(1 for _, h, _, _, _ in rows if h == k)
+                   for k in {h for _, h, _, _, _ in rows})
+    n = len(means)
+    mn = 0.5 ** (1 / n)
+    m = [1 - mn] + [(i - 0.3175) / (n + 0.365) for i in range(2, n)] + [mn]
+    assert [g[0] for g in got] == list(range(1, n + 1))
+    assert [g[1] for g in got] == pytest.approx(means)
+    assert [g[2] for g in got] == pytest.approx([norm_ppf(p) for p in m])
+    assert not any(_m.isnan(g[2]) for g in got)
+
+
+def test_hexbin_counts_sum_to_points(spark):
+    rows = [(i, 10, float(1 + i % 5), "t", D0) for i in range(50)]
+    r = reviews_df(spark, rows)
+    cells = hotels.hexbin_counts(r, gridsize=5).collect()
+    assert sum(c["count"] for c in cells) == 50
+    assert all(c["lattice"] in (1, 2) for c in cells)

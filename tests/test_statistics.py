@@ -151,3 +151,23 @@ def test_merge_tree_example():
     assert steps == [(1, ["a", "b"], 1.0, 2), (2, ["a", "b", "c"], 5.0, 3)]
     avg = MV.merge_tree(names, MV.euclidean_matrix(x), "average")
     assert avg[1][2] == pytest.approx(4.5)
+
+
+def test_global_position_after_a_shuffle_is_consistent(spark):
+    rows = [(i % 13, (i * 7919) % 1000) for i in range(2000)]
+    df = spark.createDataFrame(rows + rows[:300], "g int, v int").dropDuplicates().repartition(9, "v")
+    pos = global_position(df, [F.col("g"), F.col("v")], total="n").collect()
+    assert sorted(r["position"] for r in pos) == list(range(1, len(set(rows)) + 1))
+    by_pos = [(r["g"], r["v"]) for r in sorted(pos, key=lambda r: r["position"])]
+    assert by_pos == sorted(set(rows))
+
+
+def test_lowess_recovers_a_line_despite_an_outlier(spark):
+    from tablecraft.operators.smooth import lowess_grid
+
+    pts = [(float(x), 2.0 + 0.5 * x) for x in range(40)] + [(20.0, 500.0)]
+    df = spark.createDataFrame(pts, "x double, y double")
+    fit = lowess_grid(df, "x", "y", frac=0.5, iters=3, grid=9).collect()
+    assert len(fit) == 9
+    for r in fit:
+        assert r["fitted"] == pytest.approx(2.0 + 0.5 * r["x"], abs=1e-6)
