@@ -78,7 +78,7 @@ def test_heavy_hitters_on_review_texts(spark, base):
         assert exact[w] >= 0.0005 * total and abs(a - exact[w]) <= 0.0005 * total
 
 
-def test_stem_counts_match_a_python_pipeline(spark, base):
+def test_stem_counts_match_plain_python(spark, base):
     rows = q(base, "SELECT DISTINCT ON (id) year(date), text FROM hotel_reviews")
     pat = regex.compile(r"[\p{L}\p{N}_]+(?:'+[\p{L}\p{N}_]+)*")
     want = Counter()

@@ -19,7 +19,7 @@ from tablecraft.sources.tables import SCHEMAS
 
 
 def reviews_df(spark, rows):
-    """Review rows from (id, offering_id, rating, text, date) tuples; other fields filled in."""
+    """Made-up review rows for the tests, from (id, offering_id, rating, text, date) tuples."""
     full = []
     for rid, hotel, rating, text, day in rows:
         full.append((rid, hotel, f"a{rid % 3}", None, 20, day, 3, rating, None, "t", text, None, day))
@@ -109,6 +109,7 @@ def test_majority_shares_example(spark):
 
 
 def _players(spark, rows):
+    """Made-up raw match rows for the tests."""
     return spark.createDataFrame(rows, SCHEMAS["match_players"])
 
 

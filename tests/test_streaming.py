@@ -10,6 +10,7 @@ from tablecraft.streaming import jobs
 
 
 def _reviews(spark, rows):
+    """Made-up review rows for the tests."""
     full = [(rid, hotel, "a", None, 1, day, 0, rating, None, "t", text, None, day) for rid, hotel, rating, text, day in rows]
     return spark.createDataFrame(full, SCHEMAS["hotel_reviews"])
 
