@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import distributions as D
 from tablecraft.operators import stats as S
-from tablecraft.operators.common import broadcast_if_small, one_row
+from tablecraft.operators.common import broadcast_if_small, is_small, one_row
 from tablecraft.operators.windows import daily_spine, global_position
 from tablecraft.sources.tables import read_table
 
@@ -211,9 +211,11 @@ def reviews_of_top_localities(hotels: DataFrame, reviews: DataFrame, n: int = 10
     by_city = per.join(h, per.offering_id == h.id).groupBy("locality").agg(F.sum("n").alias("n_reviews"))
     top = by_city.orderBy(F.desc("n_reviews"), F.asc("locality")).limit(n)
     ranked = top.select("locality", F.row_number().over(Window.orderBy(F.desc("n_reviews"), F.asc("locality"))).alias("locality_rank"))
-    # At most n cities: a bounded broadcast.
+    # At most n cities: a bounded broadcast.  The hotels of those cities are a
+    # subset of the hotel table, so they are broadcast when the table is small.
     top_hotels = h.join(F.broadcast(ranked), "locality").withColumnRenamed("id", "hotel_id")
-    top_hotels = broadcast_if_small(top_hotels)
+    if is_small(hotels):
+        top_hotels = F.broadcast(top_hotels)
     return r.join(top_hotels, r.offering_id == top_hotels.hotel_id).select(
         "id", "offering_id", "locality", F.col("locality_rank").cast("int"))
 
@@ -461,12 +463,16 @@ def distinct_authors_approx(hotels: DataFrame, reviews: DataFrame, rsd: float =
     city and partition after map-side de-duplication.
     """
     r = distinct_reviews(reviews, ["offering_id", "author_id"])
-    h = broadcast_if_small(hotels.select("id", "locality"))
+    small_dim = is_small(hotels)
+    h = hotels.select("id", "locality")
+    h = F.broadcast(h) if small_dim else h
     rh = r.join(h, r.offering_id == h.id).select("locality", "author_id")
     est = rh.groupBy("locality").agg(
         F.approx_count_distinct("author_id", rsd).alias("approx_authors"),
         F.count(F.lit(1)).alias("n_reviews"))
-    small = broadcast_if_small(est.where(F.col("approx_authors") < exact_below).select("locality"))
+    # One row per city, so never more rows than the hotel table.
+    small = est.where(F.col("approx_authors") < exact_below).select("locality")
+    small = F.broadcast(small) if small_dim else small
     exact = (rh.join(small, "locality").distinct()
              .groupBy("locality").agg(F.count("author_id").alias("exact")))
     return est.join(exact, "locality", "left").select(

@@ -25,8 +25,24 @@ WORD_COUNT_SCHEMA = "word string, count bigint"
 TAG_SUMS_SCHEMA = "date string, tag string, n_lines bigint, upvote_sum double"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state (every review id seen) in RocksDB unless a provider is configured."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Reviews arriving as Parquet files, de-duplicated by review id across the whole stream."""
+    """Reviews arriving as Parquet files, de-duplicated by review id across the whole stream.
+
+    The de-duplication state holds every id seen, so it is kept in RocksDB
+    (on local disk, checkpointed with the query) rather than on the JVM heap.
+    """
+    use_rocksdb_state(spark)
     s = (spark.readStream.schema(SCHEMAS["hotel_reviews"]).option("maxFilesPerTrigger", files_per_batch)
          .parquet(source_dir))
     return s.dropDuplicates(["id"])
