@@ -48,9 +48,10 @@ def crowd_item_votes(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_table(_votes(spark, base_dir))
 
 
-def save_item_table(spark: SparkSession, base_dir: str, table_name: str = "crowd_items") -> DataFrame:
+def save_item_table(spark: SparkSession, base_dir: str, table_name: str = "crowd_items",
+                    path: str | None = None) -> DataFrame:
     """Batch job: write the per-post table as a named table for later reports."""
-    save_table(crowd_item_votes(spark, base_dir), table_name, mode="overwrite")
+    save_table(crowd_item_votes(spark, base_dir), table_name, mode="overwrite", path=path)
     return spark.table(table_name)
 
 

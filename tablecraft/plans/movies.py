@@ -59,12 +59,16 @@ def movie_normalize_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize(_movies(spark, base_dir))
 
 
-def save_normalized_tables(spark: SparkSession, base_dir: str, prefix: str = "movie") -> None:
-    """Batch job: write the film table and one bridge table per list field as named tables."""
+def save_normalized_tables(spark: SparkSession, base_dir: str, prefix: str = "movie", root: str | None = None) -> None:
+    """Batch job: write the film table and one bridge table per list field as named tables.
+
+    With ``root`` the tables are external, stored under ``root/<table>``.
+    """
     movies = _movies(spark, base_dir)
-    save_table(film_table(movies), f"{prefix}_films")
+    loc = (lambda name: f"{root.rstrip('/')}/{name}") if root else (lambda name: None)
+    save_table(film_table(movies), f"{prefix}_films", path=loc(f"{prefix}_films"))
     for f in LIST_FIELDS:
-        save_table(bridge_rows(movies, f).drop("list"), f"{prefix}_{f}")
+        save_table(bridge_rows(movies, f).drop("list"), f"{prefix}_{f}", path=loc(f"{prefix}_{f}"))
 
 
 MOVIE_NORMALIZE_TABLES_SQL = "\nUNION ALL\n".join(

@@ -43,9 +43,10 @@ def state_finance_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_panel(_districts(spark, base_dir))
 
 
-def save_state_panel(spark: SparkSession, base_dir: str, table_name: str = "state_finance") -> DataFrame:
+def save_state_panel(spark: SparkSession, base_dir: str, table_name: str = "state_finance",
+                     path: str | None = None) -> DataFrame:
     """Batch job: write the state-year table as a named table, replacing any earlier one."""
-    save_table(state_finance_by_year(spark, base_dir), table_name, mode="overwrite")
+    save_table(state_finance_by_year(spark, base_dir), table_name, mode="overwrite", path=path)
     return spark.table(table_name)
 
 

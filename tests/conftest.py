@@ -20,7 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=4, app="tablecraft-tests")
+    s = build_session("local[4]", shuffle_partitions=4, app="tablecraft-tests",
+                      warehouse_dir=tempfile.mkdtemp(prefix="tablecraft-warehouse-"))
     ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="tablecraft-ckpt-"))
     yield s
 

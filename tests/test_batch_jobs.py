@@ -85,3 +85,18 @@ def test_book_and_stop_and_tag_jobs(spark, sf_small, scratch):
     tags.daily_tag_average_job(spark, t, out, skipped)
     got = spark.read.option("sep", "\t").csv(out).count()
     assert got == tags.tag_daily_average(spark, sf_small).count()
+
+
+def test_named_tables_are_replaced_not_appended(spark, sf_small, scratch):
+    from tablecraft.plans import crowd, movies, schools
+
+    for _ in range(2):
+        t = schools.save_state_panel(spark, sf_small, "test_state_finance", path=os.path.join(scratch, "sf"))
+    assert t.count() == schools.state_finance_by_year(spark, sf_small).count()
+    items = crowd.save_item_table(spark, sf_small, "test_crowd_items", path=os.path.join(scratch, "ci"))
+    assert items.count() == read_table(spark, sf_small, "crowd_votes").select("input_id").distinct().count()
+    movies.save_normalized_tables(spark, sf_small, "test_movie", root=os.path.join(scratch, "mv"))
+    films = spark.table("test_movie_films")
+    assert films.count() == read_table(spark, sf_small, "movies").count()
+    bridged = sum(spark.table(f"test_movie_{f}").count() for f in movies.LIST_FIELDS)
+    assert bridged == movies.movie_normalize_tables(spark, sf_small).count()
