@@ -971,3 +971,107 @@ FROM d JOIN m USING (hotel_class)
 RATING_VIOLIN_BY_CLASS_SQL = _CLASS_RATINGS_SQL + """
 SELECT d.hotel_class, d.x, d.density, m.q1, m.median, m.q3 FROM d JOIN m USING (hotel_class)
 """
+
+
+# --------------------------------------------------------------------------
+# Activity reports
+# --------------------------------------------------------------------------
+
+def review_velocity(reviews: DataFrame) -> DataFrame:
+    """Distinct reviews per hotel and calendar month, with the change from the hotel's previous month.
+
+    Months without reviews are absent; ``change`` compares with the latest
+    earlier month that has reviews (null for a hotel's first month).  The
+    window runs over per-hotel monthly counts -- at most one row per month --
+    so even the hottest hotel's partition is small.
+    """
+    r = distinct_reviews(reviews, ["offering_id", "date"])
+    m = r.groupBy("offering_id", F.trunc("date", "month").alias("month")).agg(F.count(F.lit(1)).alias("n_reviews"))
+    prev = F.lag("n_reviews").over(Window.partitionBy("offering_id").orderBy("month"))
+    return m.select("offering_id", "month", "n_reviews", (F.col("n_reviews") - prev).alias("change"))
+
+
+def hotel_review_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly review counts per hotel with the change from its previous reviewed month."""
+    return review_velocity(read_table(spark, base_dir, "hotel_reviews"))
+
+
+HOTEL_REVIEW_VELOCITY_SQL = """
+WITH r AS (SELECT DISTINCT id, offering_id, date FROM hotel_reviews),
+m AS (SELECT offering_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*)::BIGINT AS n_reviews FROM r GROUP BY 1, 2)
+SELECT offering_id, month, n_reviews, n_reviews - lag(n_reviews) OVER (PARTITION BY offering_id ORDER BY month) AS change FROM m
+"""
+
+
+def author_activity(reviews: DataFrame, bands: int = 10) -> DataFrame:
+    """Per author: distinct reviews, first and last review day, mean rating, and activity band.
+
+    ``activity_band`` is 1 + floor(bands * (rank - 1) / n_authors) over
+    authors ordered by review count ascending (ties take the lowest rank), so
+    band ``bands`` holds the most active authors.  Ranks come from the
+    parallel global numbering, not from a one-task window.
+    """
+    r = distinct_reviews(reviews, ["author_id", "date", "ratings_overall"])
+    per = r.groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.to_date(F.min("date")).alias("first_day"),
+        F.to_date(F.max("date")).alias("last_day"), F.avg("ratings_overall").alias("avg_rating"))
+    pos = global_position(per, [F.col("n_reviews"), F.col("author_id")], "_pos", total="_n")
+    # The rank of a count is the first position holding it: a per-count minimum.
+    # k distinct counts need at least k(k+1)/2 reviews, so this table has at
+    # most sqrt(2 N) rows for N reviews -- a proven bound, broadcast safely
+    # (joining on the count itself would be heavily skewed towards 1).
+    first = F.broadcast(pos.groupBy("n_reviews").agg(F.min("_pos").alias("_rank")))
+    band = (F.floor(F.lit(bands) * (F.col("_rank") - 1) / F.col("_n")) + 1).cast("int")
+    return pos.join(first, "n_reviews").select(
+        "author_id", "n_reviews", "first_day", "last_day", "avg_rating", band.alias("activity_band"))
+
+
+def author_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author: review count, first and last review day, mean rating and activity decile."""
+    return author_activity(read_table(spark, base_dir, "hotel_reviews"))
+
+
+AUTHOR_ACTIVITY_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT id, author_id, date, ratings_overall FROM hotel_reviews),
+a AS (SELECT author_id, count(*)::BIGINT AS n_reviews, CAST(min(date) AS DATE) AS first_day, CAST(max(date) AS DATE) AS last_day,
+             avg(ratings_overall) AS avg_rating FROM r GROUP BY author_id)
+SELECT author_id, n_reviews, first_day, last_day, avg_rating,
+       CAST(floor(10 * (rank() OVER (ORDER BY n_reviews) - 1) / count(*) OVER ()) + 1 AS INTEGER) AS activity_band FROM a
+"""
+
+
+def locality_trend(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per city: least-squares trend of yearly mean rating, with the slope's standard error.
+
+    Points are (year, mean rating of the city's rated reviews that year);
+    cities need at least three years.  Reviews are reduced per hotel and year
+    before the hotel join.
+    """
+    r = distinct_reviews(reviews, ["offering_id", "date", "ratings_overall"]).where(F.col("ratings_overall").isNotNull())
+    per = r.groupBy("offering_id", F.year("date").alias("year")).agg(
+        F.sum("ratings_overall").alias("s"), F.count(F.lit(1)).alias("n"))
+    h = hotels.select("id", "locality")
+    yearly = (per.join(h, per.offering_id == h.id).groupBy("locality", "year")
+              .agg((F.sum("s") / F.sum("n")).alias("y")))
+    sums = S.regression_sums(yearly, ["locality"], F.col("year"), F.col("y"))
+    fit = S.simple_regression(sums, ["locality"]).where(F.col("n") >= 3)
+    n = F.col("n").cast("double")
+    resid = F.greatest(F.col("ssy") - F.col("slope") * F.col("ssxy"), F.lit(0.0))
+    se = F.sqrt(resid / (n - 2) / F.col("ssx"))
+    return fit.select("locality", F.col("n").cast("long").alias("n_years"), "slope", "intercept", se.alias("slope_std_error"))
+
+
+def locality_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city, the yearly trend of mean rating with the slope's standard error."""
+    hotels, reviews = _tables(spark, base_dir)
+    return locality_trend(hotels, reviews)
+
+
+LOCALITY_RATING_TREND_SQL = """
+WITH r AS (SELECT DISTINCT id, offering_id, date, ratings_overall FROM hotel_reviews WHERE ratings_overall IS NOT NULL),
+y AS (SELECT h.locality, year(r.date) AS x, avg(r.ratings_overall) AS y FROM r JOIN hotels h ON r.offering_id = h.id GROUP BY 1, 2),
+f AS (SELECT locality, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+             regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy FROM y GROUP BY locality HAVING count(*) >= 3)
+SELECT locality, n::BIGINT AS n_years, slope, intercept,
+       sqrt(greatest(syy - slope * sxy, 0) / (n - 2) / sxx) AS slope_std_error FROM f
+"""

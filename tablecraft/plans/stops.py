@@ -358,3 +358,28 @@ def stop_race_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 STOP_RACE_ONE_HOT_SQL = "SELECT ser_num, " + ", ".join(
     f"CASE WHEN trim(race) = '{c}' THEN 1 ELSE 0 END AS race_{c}" for c in RACE_CODES) + " FROM stops"
+
+
+def outcomes_by_crime(stops: DataFrame, min_stops: int = 10) -> DataFrame:
+    """Arrest, frisk and search rates per suspected crime (trimmed, upper-cased) with enough stops."""
+    s = stops.withColumn("crime", F.upper(F.trim("crimsusp"))).where(F.col("crime") != "")
+    g = s.groupBy("crime").agg(
+        F.count(F.lit(1)).alias("stops"),
+        yes_share("arstmade", 4).alias("arrest_ratio"),
+        yes_share("frisked", 4).alias("frisk_ratio"),
+        yes_share("searched", 4).alias("search_ratio"))
+    return g.where(F.col("stops") >= min_stops).orderBy(F.desc("stops"), "crime")
+
+
+def stop_outcome_by_crime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrest, frisk and search rates per suspected crime with at least ten stops."""
+    return outcomes_by_crime(_stops(spark, base_dir))
+
+
+STOP_OUTCOME_BY_CRIME_SQL = """
+SELECT upper(trim(crimsusp)) AS crime, count(*)::BIGINT AS stops,
+  round(CAST(count(*) FILTER (WHERE arstmade = 'Y') AS DECIMAL(20,0)) / count(arstmade), 4)::DECIMAL(10,4) AS arrest_ratio,
+  round(CAST(count(*) FILTER (WHERE frisked = 'Y') AS DECIMAL(20,0)) / count(frisked), 4)::DECIMAL(10,4) AS frisk_ratio,
+  round(CAST(count(*) FILTER (WHERE searched = 'Y') AS DECIMAL(20,0)) / count(searched), 4)::DECIMAL(10,4) AS search_ratio
+FROM stops WHERE upper(trim(crimsusp)) <> '' GROUP BY 1 HAVING count(*) >= 10 ORDER BY stops DESC, crime
+"""
