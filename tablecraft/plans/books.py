@@ -200,3 +200,34 @@ def book_sample(reviews: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
 def book_sample_n(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exactly 1000 reviews drawn without replacement by seed."""
     return book_sample(_reviews(spark, base_dir))
+
+
+def category_helpfulness(reviews: DataFrame) -> DataFrame:
+    """Per category: reviews with votes and the quartiles of their helpful share a / b.
+
+    Only reviews with a valid ``a/b`` field, b > 0 and a <= b count; a review
+    counts once per listed category (null categories stand for 'Unknown').
+    Quartiles interpolate linearly over the exact shares.
+    """
+    a, b = helpful_parts()
+    kept = reviews.where(a.isNotNull() & (b > 0) & (a <= b)).select(
+        (a / b).alias("share"), F.explode(_items_or_unknown("categories")).alias("category"))
+    vc = kept.groupBy("category", "share").agg(F.count(F.lit(1)).alias("w"))
+    q = S.weighted_quantiles(vc, ["category"], "share", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    n = vc.groupBy("category").agg(F.sum("w").cast("long").alias("n_reviews"))
+    return n.join(q, "category").select("category", "n_reviews", "q1", "median", "q3")
+
+
+def book_category_helpfulness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per book category, the quartiles of helpful-vote shares among reviews with votes."""
+    return category_helpfulness(_reviews(spark, base_dir))
+
+
+BOOK_CATEGORY_HELPFULNESS_SQL = """
+WITH k AS (SELECT CAST(split_part(review_helpfulness, '/', 1) AS DOUBLE) AS a, CAST(split_part(review_helpfulness, '/', 2) AS DOUBLE) AS b,
+                  categories FROM book_reviews WHERE regexp_full_match(review_helpfulness, '[0-9]+/[0-9]+')),
+c AS (SELECT a / b AS share, unnest(CASE WHEN categories IS NULL THEN ['Unknown']
+             ELSE list_filter(string_split(categories, ', '), lambda x: x <> '') END) AS category FROM k WHERE b > 0 AND a <= b)
+SELECT category, count(*)::BIGINT AS n_reviews, quantile_cont(share, 0.25) AS q1, quantile_cont(share, 0.5) AS median,
+       quantile_cont(share, 0.75) AS q3 FROM c GROUP BY category
+"""

@@ -241,3 +241,28 @@ WITH k AS (SELECT * FROM movies m WHERE imdb_id = (SELECT min(imdb_id) FROM movi
 g AS (SELECT rating, unnest(list_distinct(genres)) AS genre FROM k)
 SELECT genre, count(*)::BIGINT AS n_films, avg(rating) AS mean_rating, median(rating) AS median_rating FROM g GROUP BY genre
 """
+
+
+def director_actor_edges(movies: DataFrame, min_films: int = 1) -> DataFrame:
+    """Director-actor collaboration edges: films made together and their mean rating.
+
+    Edges are formed inside each film (its directors x its actors), so the
+    work is bounded by each film's own lists; a pair listed twice on one
+    film counts once.
+    """
+    films = movies.select("imdb_id", "rating", F.explode(names("directors")).alias("director"), names("actors").alias("_a"))
+    e = films.select("imdb_id", "rating", "director", F.explode("_a").alias("actor")).where(F.col("director") != F.col("actor"))
+    return (e.groupBy("director", "actor").agg(F.count(F.lit(1)).alias("n_films"), F.avg("rating").alias("avg_rating"))
+            .where(F.col("n_films") >= min_films))
+
+
+def movie_director_actor_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Director-actor collaboration edges with film counts and mean ratings."""
+    return director_actor_edges(_movies(spark, base_dir))
+
+
+MOVIE_DIRECTOR_ACTOR_NETWORK_SQL = """
+WITH d AS (SELECT imdb_id, rating, unnest(list_distinct(directors)) AS director, actors FROM movies),
+e AS (SELECT imdb_id, rating, director, unnest(list_distinct(actors)) AS actor FROM d)
+SELECT director, actor, count(*)::BIGINT AS n_films, avg(rating) AS avg_rating FROM e WHERE director <> actor GROUP BY 1, 2
+"""
