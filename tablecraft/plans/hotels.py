@@ -1075,3 +1075,36 @@ f AS (SELECT locality, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(
 SELECT locality, n::BIGINT AS n_years, slope, intercept,
        sqrt(greatest(syy - slope * sxy, 0) / (n - 2) / sxx) AS slope_std_error FROM f
 """
+
+
+def repeat_authors(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per city: authors, authors who reviewed one hotel more than once, and their share.
+
+    Counted over distinct reviews; (author, hotel) pairs are aggregated first,
+    then reduced per (city, author), so no author's reviews are gathered in
+    one place.
+    """
+    r = distinct_reviews(reviews, ["offering_id", "author_id"])
+    pairs = r.groupBy("author_id", "offering_id").agg(F.count(F.lit(1)).alias("n"))
+    h = hotels.select("id", "locality")
+    h = F.broadcast(h) if is_small(hotels) else h
+    j = pairs.join(h, pairs.offering_id == h.id)
+    per_author = j.groupBy("locality", "author_id").agg(F.max("n").alias("most"))
+    return per_author.groupBy("locality").agg(
+        F.count(F.lit(1)).alias("n_authors"), F.count_if(F.col("most") > 1).cast("long").alias("repeat_authors"),
+        (F.count_if(F.col("most") > 1) / F.count(F.lit(1))).alias("repeat_share"))
+
+
+def hotel_repeat_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city, the share of authors who reviewed the same hotel more than once."""
+    hotels, reviews = _tables(spark, base_dir)
+    return repeat_authors(hotels, reviews)
+
+
+HOTEL_REPEAT_AUTHORS_SQL = """
+WITH r AS (SELECT DISTINCT id, offering_id, author_id FROM hotel_reviews),
+p AS (SELECT author_id, offering_id, count(*) AS n FROM r GROUP BY 1, 2),
+a AS (SELECT h.locality, p.author_id, max(p.n) AS most FROM p JOIN hotels h ON p.offering_id = h.id GROUP BY 1, 2)
+SELECT locality, count(*)::BIGINT AS n_authors, count(*) FILTER (WHERE most > 1)::BIGINT AS repeat_authors,
+       count(*) FILTER (WHERE most > 1) / count(*) AS repeat_share FROM a GROUP BY locality
+"""

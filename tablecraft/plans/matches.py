@@ -325,3 +325,32 @@ def report_from_csv(spark: SparkSession, csv_path: str, out_path: str, report: s
     out = builders[report](read_csv_strings(spark, csv_path, RAW_COLUMNS))
     write_delimited(out, out_path, sep="\t", header=False, single_file=True)
     return out
+
+
+def champion_win_rates(players: DataFrame, min_rows: int = 5, level: float = 0.95) -> DataFrame:
+    """Win rate per champion and predicted role over usable rows, with a normal-approximation interval."""
+    from tablecraft.functions.distributions import norm_ppf
+
+    u = usable_rows(players).where(F.col("predicted_role").isNotNull())
+    g = u.groupBy("champion_name", F.col("predicted_role").alias("role")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("winner") == 1).alias("wins"))
+    z = norm_ppf(0.5 + level / 2)
+    p = F.col("wins") / F.col("n")
+    half = F.lit(z) * F.sqrt(p * (1 - p) / F.col("n"))
+    return g.where(F.col("n") >= min_rows).select(
+        "champion_name", "role", F.col("n").cast("long"), F.col("wins").cast("long"), p.alias("win_rate"),
+        F.greatest(p - half, F.lit(0.0)).alias("lower"), F.least(p + half, F.lit(1.0)).alias("upper"))
+
+
+def match_champion_win_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Win rate per champion and role with a 95% interval, for pairs with at least five usable rows."""
+    return champion_win_rates(_players(spark, base_dir))
+
+
+MATCH_CHAMPION_WIN_RATES_SQL = _USABLE_SQL.replace("winner, predicted_role, time_created,", "winner, predicted_role, time_created, champion_name,") + """
+, g AS (SELECT champion_name, CAST(predicted_role AS INTEGER) AS role, count(*) AS n, count(*) FILTER (WHERE winner = '1') AS wins
+        FROM s WHERE predicted_role IN ('0','1','2','3','4') GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT champion_name, role, n::BIGINT AS n, wins::BIGINT AS wins, wins / n AS win_rate,
+       greatest(wins / n - 1.959963984540054 * sqrt((wins / n) * (1 - wins / n) / n), 0) AS lower,
+       least(wins / n + 1.959963984540054 * sqrt((wins / n) * (1 - wins / n) / n), 1) AS upper FROM g
+"""
