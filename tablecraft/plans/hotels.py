@@ -1108,3 +1108,34 @@ a AS (SELECT h.locality, p.author_id, max(p.n) AS most FROM p JOIN hotels h ON p
 SELECT locality, count(*)::BIGINT AS n_authors, count(*) FILTER (WHERE most > 1)::BIGINT AS repeat_authors,
        count(*) FILTER (WHERE most > 1) / count(*) AS repeat_share FROM a GROUP BY locality
 """
+
+
+def crawl_delay(reviews: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per hotel: days from review date to ingestion -- median, 90th percentile, maximum, late share.
+
+    Delays are whole days (``datediff``); quantiles interpolate linearly over
+    the exact per-hotel value counts, so the hottest hotel is just a short
+    list of (delay, count) rows.
+    """
+    r = distinct_reviews(reviews, ["offering_id", "date", "ingested_at"])
+    d = r.select("offering_id", F.datediff(F.to_date("ingested_at"), F.to_date("date")).alias("lag"))
+    vc = d.groupBy("offering_id", "lag").agg(F.count(F.lit(1)).alias("w"))
+    q = S.weighted_quantiles(vc, ["offering_id"], "lag", [0.5, 0.9], ["median_lag_days", "p90_lag_days"])
+    agg = vc.groupBy("offering_id").agg(
+        F.sum("w").cast("long").alias("n_reviews"), F.max("lag").alias("max_lag_days"),
+        (F.sum(F.when(F.col("lag") > late_days, F.col("w")).otherwise(0)) / F.sum("w")).alias("late_share"))
+    return agg.join(q, "offering_id").select("offering_id", "n_reviews", "median_lag_days", "p90_lag_days",
+                                              F.col("max_lag_days").cast("int"), "late_share")
+
+
+def review_response_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel, how long reviews take to be ingested: median, 90th percentile, maximum and share over 30 days."""
+    return crawl_delay(read_table(spark, base_dir, "hotel_reviews"))
+
+
+REVIEW_RESPONSE_LAG_SQL = """
+WITH r AS (SELECT DISTINCT id, offering_id, date, ingested_at FROM hotel_reviews),
+d AS (SELECT offering_id, date_diff('day', CAST(date AS DATE), CAST(ingested_at AS DATE)) AS lag FROM r)
+SELECT offering_id, count(*)::BIGINT AS n_reviews, quantile_cont(lag, 0.5) AS median_lag_days, quantile_cont(lag, 0.9) AS p90_lag_days,
+       max(lag)::INTEGER AS max_lag_days, avg(CASE WHEN lag > 30 THEN 1.0 ELSE 0.0 END) AS late_share FROM d GROUP BY offering_id
+"""

@@ -362,3 +362,34 @@ def column_clusters(districts: DataFrame) -> DataFrame:
 def measure_column_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average-linkage merge tree of the finance measures by correlation profile."""
     return column_clusters(_districts(spark, base_dir))
+
+
+def revenue_mix(districts: DataFrame) -> DataFrame:
+    """Per state and year: federal, state and local shares of total district revenue.
+
+    Over distinct rows with all four revenue measures present; shares are
+    ratios of sums (pooled over districts), null when total revenue is 0.
+    """
+    cols = ["totalrev", "tfedrev", "tstrev", "tlocrev"]
+    d = districts.distinct().na.drop(subset=cols)
+    g = d.groupBy("state", F.col("yrdata").alias("year")).agg(*[F.sum(c).alias(c) for c in cols])
+    share = lambda c: F.try_divide(F.col(c).cast("double"), F.col("totalrev").cast("double"))
+    return g.select("state", F.col("year").cast("int"), F.col("totalrev").cast("long").alias("total_revenue"),
+                    share("tfedrev").alias("federal_share"), share("tstrev").alias("state_share"),
+                    share("tlocrev").alias("local_share"))
+
+
+def district_revenue_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Federal, state and local shares of school revenue per state and year."""
+    return revenue_mix(_districts(spark, base_dir))
+
+
+DISTRICT_REVENUE_MIX_SQL = """
+WITH d AS (SELECT DISTINCT * FROM school_districts WHERE totalrev IS NOT NULL AND tfedrev IS NOT NULL
+           AND tstrev IS NOT NULL AND tlocrev IS NOT NULL)
+SELECT state, yrdata AS year, sum(totalrev)::BIGINT AS total_revenue,
+       CASE WHEN sum(totalrev) <> 0 THEN sum(tfedrev) / sum(totalrev) END AS federal_share,
+       CASE WHEN sum(totalrev) <> 0 THEN sum(tstrev) / sum(totalrev) END AS state_share,
+       CASE WHEN sum(totalrev) <> 0 THEN sum(tlocrev) / sum(totalrev) END AS local_share
+FROM d GROUP BY state, yrdata
+"""
