@@ -9,7 +9,7 @@ hotel is absorbed by map-side partial aggregation instead of a skewed shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import distributions as D
@@ -835,7 +835,7 @@ def rating_lowess(spark: SparkSession, base_dir: str) -> DataFrame:
 # Clean review table
 # --------------------------------------------------------------------------
 
-def invalid_reason(known_hotel) -> "Column":
+def invalid_reason(known_hotel: Column) -> Column:
     r = F.col("ratings_overall")
     return (F.when(r.isNotNull() & ((r < 1) | (r > 5)), F.lit("ratings_overall outside 1 to 5"))
             .when(~known_hotel, F.lit("offering_id matches no hotel")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.numbers import DECIMAL_NUMBER, round_half_up
-from tablecraft.functions.text import split_literal, strip_chars
+from tablecraft.functions.text import strip_chars
 from tablecraft.sources.readers import read_lines, split_fields
 from tablecraft.sources.tables import read_table
 from tablecraft.sources.writers import write_lines
