@@ -1139,3 +1139,34 @@ d AS (SELECT offering_id, date_diff('day', CAST(date AS DATE), CAST(ingested_at
 SELECT offering_id, count(*)::BIGINT AS n_reviews, quantile_cont(lag, 0.5) AS median_lag_days, quantile_cont(lag, 0.9) AS p90_lag_days,
        max(lag)::INTEGER AS max_lag_days, avg(CASE WHEN lag > 30 THEN 1.0 ELSE 0.0 END) AS late_share FROM d GROUP BY offering_id
 """
+
+
+def aspect_gaps(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per hotel class and aspect: mean of (aspect rating - overall rating) over reviews with both.
+
+    Gaps are summed per (hotel, aspect) before the hotel join, so the join
+    sees at most six rows per hotel.
+    """
+    r = distinct_reviews(reviews, ["offering_id", "ratings_overall", "ratings"]).where(F.col("ratings_overall").isNotNull())
+    long = r.select("offering_id", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("aspect"), (F.col("ratings")[a] - F.col("ratings_overall")).alias("gap")) for a in ASPECTS
+    ])).alias("g")).select("offering_id", "g.aspect", "g.gap").where(F.col("gap").isNotNull())
+    per = long.groupBy("offering_id", "aspect").agg(F.sum("gap").alias("s"), F.count(F.lit(1)).alias("n"))
+    h = hotels.where(F.col("hotel_class").isNotNull()).select("id", "hotel_class")
+    j = per.join(h, per.offering_id == h.id)
+    return j.groupBy("hotel_class", "aspect").agg(F.sum("n").cast("long").alias("n"), (F.sum("s") / F.sum("n")).alias("mean_gap"))
+
+
+def hotel_aspect_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel class, how far each aspect rating sits above or below the overall rating on average."""
+    hotels, reviews = _tables(spark, base_dir)
+    return aspect_gaps(hotels, reviews)
+
+
+HOTEL_ASPECT_GAP_SQL = """
+WITH r AS (SELECT DISTINCT id, offering_id, ratings_overall, ratings FROM hotel_reviews WHERE ratings_overall IS NOT NULL),
+g AS (""" + "\nUNION ALL ".join(
+    f"SELECT offering_id, '{a}' AS aspect, ratings.{a} - ratings_overall AS gap FROM r" for a in ASPECTS) + """)
+SELECT h.hotel_class, g.aspect, count(*)::BIGINT AS n, avg(g.gap) AS mean_gap
+FROM g JOIN hotels h ON g.offering_id = h.id WHERE g.gap IS NOT NULL AND h.hotel_class IS NOT NULL GROUP BY 1, 2
+"""

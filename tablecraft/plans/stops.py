@@ -383,3 +383,40 @@ SELECT upper(trim(crimsusp)) AS crime, count(*)::BIGINT AS stops,
   round(CAST(count(*) FILTER (WHERE searched = 'Y') AS DECIMAL(20,0)) / count(searched), 4)::DECIMAL(10,4) AS search_ratio
 FROM stops WHERE upper(trim(crimsusp)) <> '' GROUP BY 1 HAVING count(*) >= 10 ORDER BY stops DESC, crime
 """
+
+
+def precinct_month_trend(stops: DataFrame, min_months: int = 3) -> DataFrame:
+    """Per precinct: monthly stops and arrest rate, and their least-squares trends over the month number.
+
+    Only rows with a valid stop date and a precinct count; months without
+    stops are absent.
+    """
+    t = typed_stops(stops).where(F.col("precinct").isNotNull())
+    m = t.groupBy("precinct", F.month("stop_date").alias("m")).agg(
+        F.count(F.lit(1)).alias("stops"), F.avg(F.col("arrested").cast("double")).alias("arrest_rate"))
+    fit_n = S.simple_regression(S.regression_sums(m, ["precinct"], F.col("m"), F.col("stops")), ["precinct"])
+    fit_a = S.simple_regression(S.regression_sums(m.where(F.col("arrest_rate").isNotNull()), ["precinct"],
+                                                  F.col("m"), F.col("arrest_rate")), ["precinct"])
+    tot = m.groupBy("precinct").agg(F.sum("stops").cast("long").alias("total_stops"))
+    return (fit_n.where(F.col("n") >= min_months)
+            .select(F.col("precinct").alias("pct"), F.col("n").cast("long").alias("n_months"), F.col("slope").alias("stops_slope"),
+                    "precinct")
+            .join(tot, "precinct")
+            .join(fit_a.select("precinct", F.col("slope").alias("arrest_rate_slope")), "precinct", "left")
+            .select("pct", "n_months", "total_stops", "stops_slope", "arrest_rate_slope"))
+
+
+def stop_precinct_month_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per precinct, monthly stop counts and arrest rates with their linear trends."""
+    return precinct_month_trend(_stops(spark, base_dir))
+
+
+STOP_PRECINCT_MONTH_TREND_SQL = """
+WITH t AS (SELECT CAST(trim(pct) AS INTEGER) AS p, month(strptime(datestop, '%m%d%Y')) AS m,
+                  CASE arstmade WHEN 'Y' THEN 1.0 WHEN 'N' THEN 0.0 END AS a
+           FROM stops WHERE regexp_full_match(datestop, '[0-9]{8}') AND try_strptime(datestop, '%m%d%Y') IS NOT NULL
+             AND regexp_full_match(trim(pct), '[0-9]+')),
+m AS (SELECT p, m, count(*) AS stops, avg(a) AS ar FROM t GROUP BY 1, 2)
+SELECT p AS pct, count(*)::BIGINT AS n_months, sum(stops)::BIGINT AS total_stops, regr_slope(stops, m) AS stops_slope,
+       regr_slope(ar, m) AS arrest_rate_slope FROM m GROUP BY p HAVING count(*) >= 3
+"""
