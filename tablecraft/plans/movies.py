@@ -47,11 +47,12 @@ def bridge_rows(movies: DataFrame, field: str) -> DataFrame:
 
 
 def normalize(movies: DataFrame) -> DataFrame:
-    out = None
-    for f in LIST_FIELDS:
-        b = bridge_rows(movies, f)
-        out = b if out is None else out.unionByName(b)
-    return out
+    """All bridge rows of all list fields in one pass over the films (no union of scans)."""
+    def tagged(field: str):
+        return F.transform(F.coalesce(F.col(field), F.array().cast("array<string>")),
+                           lambda x, i: F.struct(F.lit(field).alias("list"), i.cast("int").alias("position"), x.alias("value")))
+
+    return movies.select("imdb_id", F.inline(F.concat(*[tagged(f) for f in LIST_FIELDS])))
 
 
 def movie_normalize_tables(spark: SparkSession, base_dir: str) -> DataFrame:
