@@ -59,3 +59,17 @@ def test_tag_average_stream_matches_batch(spark, scratch):
     jobs.tag_average_stream(spark, os.path.join(landing, "*"), table, state)
     got = {(r["date"], r["tag"]): (r["n_lines"], r["avg_upvotes"]) for r in jobs.tag_averages(spark, table).collect()}
     assert got == {("2015-01-01", "a"): (3, 3.33), ("2015-01-01", "b"): (2, 3.0), ("2015-01-02", "cd"): (1, 1.5)}
+
+
+def test_versioned_table_replay_is_idempotent(spark, scratch):
+    from tablecraft.streaming.versioned import VersionedTable, committed_versions
+
+    t = VersionedTable(spark, os.path.join(scratch, "t"), "k string, n bigint")
+    d0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
+    d1 = spark.createDataFrame([("a", 5)], "k string, n bigint")
+    t.upsert(0, d0, ["k"], ["n"])
+    t.upsert(1, d1, ["k"], ["n"])
+    t.upsert(1, d1, ["k"], ["n"])  # the same micro-batch replayed after a failure
+    assert {r["k"]: r["n"] for r in t.latest().collect()} == {"a": 6, "b": 2}
+    t.upsert(2, spark.createDataFrame([], "k string, n bigint"), ["k"], ["n"])
+    assert committed_versions(spark, os.path.join(scratch, "t")) == [1, 2]
