@@ -55,11 +55,6 @@ def usable_rows(players: DataFrame) -> DataFrame:
     )
 
 
-def _epoch_millis_ntz(c: Column) -> Column:
-    return F.expr("timestampadd(MILLISECOND, 0, TIMESTAMP_NTZ'1970-01-01 00:00:00')") + \
-        F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), c.cast("decimal(20,3)") / 1000)
-
-
 def typed_players(players: DataFrame) -> DataFrame:
     """Typed match rows: usable rows, cast; unusable values of optional fields become null."""
     u = usable_rows(players)

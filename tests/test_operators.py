@@ -133,3 +133,37 @@ def test_udf_escape_hatches(spark):
     means = {r["k"]: r["mean"] for r in U.reduce_groups(df, ["k"], partial, "k int, s double, n long", merge,
                                                          "k int, mean double").collect()}
     assert means == {k: pytest.approx(np.mean([i for i in range(30) if i % 3 == k])) for k in range(3)}
+
+
+def test_small_helpers_on_odd_rows(spark, scratch):
+    from tablecraft.operators.windows import lag_pairs, run_sequence
+    from tablecraft.sources.readers import json_column, json_path, read_csv_typed
+    from tablecraft.sources.writers import write_jsonl
+
+    df = spark.createDataFrame([(1, "a b", 3.0, '{"p": {"q": [7, 8]}}'), (2, "c", None, None), (3, "d", 9.0, "{bad")],
+                               "id int, `odd name` string, v double, js string")
+    p = T.project(df, keep=["id", "odd name", "v"], rename={"odd name": "name"})
+    assert p.columns == ["id", "name", "v"]
+    masked = T.mask_cells(p, ["v"], lambda c: c < 5).collect()
+    assert [r["v"] for r in masked] == [3.0, None, None]
+    lab = p.select(T.recode(F.col("v"), [(F.col("v") > 5, "high"), (F.col("v") > 0, "low")], "none").alias("l")).collect()
+    assert [r["l"] for r in lab] == ["low", "none", "high"]
+    got = df.select(json_path("js", "$.p.q[1]").alias("x")).collect()
+    assert [r["x"] for r in got] == ["8", None, None]
+    parsed = json_column(df, "js", "p struct<q: array<int>>").select("js.p.q").collect()
+    assert parsed[0][0] == [7, 8] and parsed[1][0] is None
+    seq = run_sequence(p, [], [F.col("id")]).orderBy("id").collect()
+    assert [r["position"] for r in seq] == [0, 1, 2]
+    lag = lag_pairs(p, [], [F.col("id")], "v", "prev").orderBy("id").collect()
+    assert [(r["id"], r["prev"]) for r in lag] == [(2, 3.0), (3, None)]
+    write_jsonl(p, f"{scratch}/j")
+    assert spark.read.json(f"{scratch}/j").count() == 3
+    p.write.option("header", "true").csv(f"{scratch}/c")
+    typed = read_csv_typed(spark, f"{scratch}/c", "id int, name string, v double")
+    assert sorted(r["id"] for r in typed.collect()) == [1, 2, 3]
+    dim = spark.createDataFrame([(1, "x"), (3, "z")], "key int, label string")
+    facts = spark.createDataFrame([(1, 3), (2, 1)], "buyer int, seller int")
+    lk = T.lookup_dimension(facts, dim, "key", {"buyer": "b_", "seller": "s_"}, ["label"]).orderBy("buyer").collect()
+    assert [(r["b_label"], r["s_label"]) for r in lk] == [("x", "z"), (None, "x")]
+    top = T.keep_top_groups(spark.createDataFrame([("a",), ("a",), ("b",), ("c",), ("c",)], "g string"), "g", 1)
+    assert [r["g"] for r in top.collect()] == ["a", "a"]
