@@ -1170,3 +1170,41 @@ g AS (""" + "\nUNION ALL ".join(
 SELECT h.hotel_class, g.aspect, count(*)::BIGINT AS n, avg(g.gap) AS mean_gap
 FROM g JOIN hotels h ON g.offering_id = h.id WHERE g.gap IS NOT NULL AND h.hotel_class IS NOT NULL GROUP BY 1, 2
 """
+
+
+def author_city_loyalty(hotels: DataFrame, reviews: DataFrame, min_reviews: int = 3) -> DataFrame:
+    """Per author with at least ``min_reviews`` reviews of known hotels: cities reviewed and the
+    share of reviews given to the most-reviewed city (ties by city name).
+
+    Counts are reduced to (author, city) first -- the join sees per-hotel
+    author counts -- so a prolific author is never gathered row by row.
+    """
+    r = distinct_reviews(reviews, ["offering_id", "author_id"])
+    per_hotel = r.groupBy("author_id", "offering_id").agg(F.count(F.lit(1)).alias("n"))
+    h = hotels.select("id", "locality")
+    h = F.broadcast(h) if is_small(hotels) else h
+    per_city = (per_hotel.join(h, per_hotel.offering_id == h.id)
+                .groupBy("author_id", "locality").agg(F.sum("n").alias("n")))
+    a = per_city.groupBy("author_id").agg(
+        F.sum("n").cast("long").alias("n_reviews"), F.count(F.lit(1)).cast("long").alias("n_cities"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("locality"))).alias("top"))
+    return a.where(F.col("n_reviews") >= min_reviews).select(
+        "author_id", "n_reviews", "n_cities", F.col("top.locality").alias("top_locality"),
+        (-F.col("top.neg") / F.col("n_reviews")).alias("top_share"))
+
+
+def author_hotel_loyalty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author with three or more reviews, the share of reviews given to their most-reviewed city."""
+    hotels, reviews = _tables(spark, base_dir)
+    return author_city_loyalty(hotels, reviews)
+
+
+AUTHOR_HOTEL_LOYALTY_SQL = """
+WITH r AS (SELECT DISTINCT id, offering_id, author_id FROM hotel_reviews),
+c AS (SELECT r.author_id, h.locality, count(*) AS n FROM r JOIN hotels h ON r.offering_id = h.id GROUP BY 1, 2),
+a AS (SELECT author_id, sum(n) AS n_reviews, count(*) AS n_cities,
+             max(n) AS top_n FROM c GROUP BY author_id),
+t AS (SELECT author_id, min(locality COLLATE C) AS top_locality FROM c JOIN a USING (author_id) WHERE n = top_n GROUP BY author_id)
+SELECT a.author_id, n_reviews::BIGINT AS n_reviews, n_cities::BIGINT AS n_cities, t.top_locality, top_n / n_reviews AS top_share
+FROM a JOIN t USING (author_id) WHERE n_reviews >= 3
+"""
