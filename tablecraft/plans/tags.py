@@ -102,3 +102,36 @@ SELECT a.tag AS tag_a, b.tag AS tag_b, count(*)::BIGINT AS n_lines
 FROM items a JOIN items b ON a.lid = b.lid AND a.tag < b.tag
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+
+def weekly_tag_trend(lines: DataFrame, min_weeks: int = 3, line_col: str = "line") -> DataFrame:
+    """Per tag: weeks seen, lines, mean upvotes, and the least-squares trend of weekly mean upvotes.
+
+    Weeks start on Monday; x counts weeks since 1970-01-05, so the slope is
+    upvotes per week.  Lines whose date does not parse as yyyy-MM-dd are left
+    out; tags seen in fewer than ``min_weeks`` weeks give no row.
+    """
+    from tablecraft.operators import stats as S
+
+    items = tag_items(lines, line_col).withColumn("d", F.try_to_date("date", "yyyy-MM-dd")).where(F.col("d").isNotNull())
+    week = F.floor(F.datediff("d", F.lit("1970-01-05").cast("date")) / 7).cast("long")
+    w = items.groupBy("tag", week.alias("x")).agg(F.avg("upvotes").alias("y"), F.count(F.lit(1)).alias("k"),
+                                                  F.sum("upvotes").alias("s"))
+    tot = w.groupBy("tag").agg(F.sum("k").cast("long").alias("n_lines"), (F.sum("s") / F.sum("k")).alias("mean_upvotes"))
+    fit = S.simple_regression(S.regression_sums(w, ["tag"], F.col("x"), F.col("y")), ["tag"]).where(F.col("n") >= min_weeks)
+    return fit.join(tot, "tag").select("tag", F.col("n").cast("long").alias("n_weeks"), "n_lines", "mean_upvotes",
+                                       F.col("slope").alias("slope_per_week"))
+
+
+def tag_weekly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tag seen in three or more weeks, the linear trend of weekly mean upvotes."""
+    return weekly_tag_trend(_lines(spark, base_dir))
+
+
+TAG_WEEKLY_TREND_SQL = _PARSED_SQL + """
+, d AS (SELECT tag, up, try_strptime(date, '%Y-%m-%d') AS t FROM items),
+w AS (SELECT tag, CAST(floor(date_diff('day', DATE '1970-01-05', CAST(t AS DATE)) / 7) AS BIGINT) AS x,
+             avg(up) AS y, count(*) AS k, sum(up) AS s FROM d WHERE t IS NOT NULL GROUP BY 1, 2)
+SELECT tag, count(*)::BIGINT AS n_weeks, sum(k)::BIGINT AS n_lines, sum(s) / sum(k) AS mean_upvotes,
+       regr_slope(y, x) AS slope_per_week FROM w GROUP BY tag HAVING count(*) >= 3
+"""
