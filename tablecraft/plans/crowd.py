@@ -168,3 +168,43 @@ def post_sample_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_post_sample(sample: DataFrame, path: str) -> None:
     """Write the labelling sample as one CSV file with a header."""
     write_delimited(sample, path, sep=",", header=True, single_file=True)
+
+
+def worker_reliability(votes: DataFrame, quorum: int = 2) -> DataFrame:
+    """Per worker: assignments, how often they agree with the post's majority, and mean work time.
+
+    An assignment is scored when its post has at least one majority stance;
+    it agrees when the worker marked any of those stances true.  Post
+    majorities come from the per-post table joined back on the post id (a
+    post has only a few assignments, so the join is even); the per-worker
+    totals are combined map-side, so a very busy worker is no hot spot.
+    """
+    items = item_votes(votes).select("input_id", *[F.col(l).alias(f"_{l}") for l in LABELS])
+    j = votes.join(items, "input_id")
+    has_major = F.greatest(*[F.col(f"_{l}") >= quorum for l in LABELS])
+    agrees = F.greatest(*[(F.col(f"_{l}") >= quorum) & F.coalesce(F.col(f"answer_{l}"), F.lit(False)) for l in LABELS])
+    g = j.groupBy("worker_id").agg(
+        F.count(F.lit(1)).alias("n_assignments"), F.count_if(has_major).alias("n_scored"),
+        F.count_if(has_major & agrees).alias("n_agree"), F.avg("work_time_seconds").alias("mean_work_seconds"))
+    return g.select("worker_id", F.col("n_assignments").cast("long"), F.col("n_scored").cast("long"),
+                    F.try_divide(F.col("n_agree").cast("double"), F.col("n_scored").cast("double")).alias("agreement"),
+                    "mean_work_seconds")
+
+
+def crowd_worker_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crowd worker, agreement with post majorities and mean work time."""
+    return worker_reliability(_votes(spark, base_dir))
+
+
+CROWD_WORKER_RELIABILITY_SQL = """
+WITH i AS (SELECT input_id, count(*) FILTER (WHERE answer_supports) AS s, count(*) FILTER (WHERE answer_opposes) AS o,
+                  count(*) FILTER (WHERE answer_neutral) AS n FROM crowd_votes GROUP BY input_id),
+j AS (SELECT v.*, (i.s >= 2 OR i.o >= 2 OR i.n >= 2) AS scored,
+             ((i.s >= 2 AND coalesce(v.answer_supports, false)) OR (i.o >= 2 AND coalesce(v.answer_opposes, false))
+              OR (i.n >= 2 AND coalesce(v.answer_neutral, false))) AS agree
+      FROM crowd_votes v JOIN i USING (input_id))
+SELECT worker_id, count(*)::BIGINT AS n_assignments, count(*) FILTER (WHERE scored)::BIGINT AS n_scored,
+       CASE WHEN count(*) FILTER (WHERE scored) > 0
+            THEN count(*) FILTER (WHERE scored AND agree) / count(*) FILTER (WHERE scored) END AS agreement,
+       avg(work_time_seconds) AS mean_work_seconds FROM j GROUP BY worker_id
+"""
