@@ -1208,3 +1208,43 @@ t AS (SELECT author_id, min(locality COLLATE C) AS top_locality FROM c JOIN a US
 SELECT a.author_id, n_reviews::BIGINT AS n_reviews, n_cities::BIGINT AS n_cities, t.top_locality, top_n / n_reviews AS top_share
 FROM a JOIN t USING (author_id) WHERE n_reviews >= 3
 """
+
+
+def mobile_rating_gap(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per hotel class: mean rating on mobile versus not, and Welch's two-sample t test of the gap.
+
+    Group moments come from per-(hotel, mobile flag) sums, so the test needs
+    one pass and no rows are gathered; reviews with an unknown flag are left out.
+    """
+    r = distinct_reviews(reviews, ["offering_id", "ratings_overall", "via_mobile"]).where(
+        F.col("ratings_overall").isNotNull() & F.col("via_mobile").isNotNull())
+    y = F.col("ratings_overall")
+    per = r.groupBy("offering_id", "via_mobile").agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("q"))
+    h = hotels.where(F.col("hotel_class").isNotNull()).select("id", "hotel_class")
+    g = per.join(h, per.offering_id == h.id).groupBy("hotel_class").agg(
+        *[F.sum(F.when(F.col("via_mobile") == m, F.col(c)).otherwise(0)).alias(f"{c}_{t}")
+          for m, t in [(True, "m"), (False, "d")] for c in ["n", "s", "q"]])
+
+    def mean(t):
+        return F.col(f"s_{t}") / F.col(f"n_{t}")
+
+    def var(t):
+        n = F.col(f"n_{t}").cast("double")
+        return F.when(n > 1, (F.col(f"q_{t}") - F.col(f"s_{t}") * F.col(f"s_{t}") / n) / (n - 1))
+
+    vm, vd = var("m") / F.col("n_m"), var("d") / F.col("n_d")
+    se = F.sqrt(vm + vd)
+    t = F.when(se > 0, (mean("m") - mean("d")) / se)
+    dof = F.when(se > 0, F.pow(vm + vd, 2) / (F.pow(vm, 2) / (F.col("n_m") - 1) + F.pow(vd, 2) / (F.col("n_d") - 1)))
+    out = g.where((F.col("n_m") > 1) & (F.col("n_d") > 1)).select(
+        "hotel_class", F.col("n_m").cast("long").alias("n_mobile"), F.col("n_d").cast("long").alias("n_other"),
+        mean("m").alias("mean_mobile"), mean("d").alias("mean_other"), (mean("m") - mean("d")).alias("gap"),
+        t.alias("t_value"), dof.alias("dof"))
+    return D.with_workers(out).select("*", F.when(F.col("t_value").isNotNull(),
+                                                  D.t_two_sided_udf(F.col("t_value"), F.col("dof"))).alias("p_value"))
+
+
+def hotel_mobile_rating_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel class, mobile versus other mean rating with Welch's t test."""
+    hotels, reviews = _tables(spark, base_dir)
+    return mobile_rating_gap(hotels, reviews)

@@ -267,3 +267,25 @@ WITH d AS (SELECT imdb_id, rating, unnest(list_distinct(directors)) AS director,
 e AS (SELECT imdb_id, rating, director, unnest(list_distinct(actors)) AS actor FROM d)
 SELECT director, actor, count(*)::BIGINT AS n_films, avg(rating) AS avg_rating FROM e WHERE director <> actor GROUP BY 1, 2
 """
+
+
+def actor_career_span(movies: DataFrame) -> DataFrame:
+    """Per actor: films with a year, first and last year, span, distinct decades and mean rating."""
+    f = movies.where(F.col("year").isNotNull()).select("year", "rating", F.explode(names("actors")).alias("actor"))
+    return f.groupBy("actor").agg(
+        F.count(F.lit(1)).alias("n_films"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.count_distinct(decade(F.col("year"))).alias("n_decades"), F.avg("rating").alias("avg_rating"),
+    ).select("actor", F.col("n_films").cast("long"), "first_year", "last_year",
+             (F.col("last_year") - F.col("first_year")).alias("span_years"), F.col("n_decades").cast("long"), "avg_rating")
+
+
+def movie_actor_career_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per actor, first and last film year, span, decades active and mean rating."""
+    return actor_career_span(_movies(spark, base_dir))
+
+
+MOVIE_ACTOR_CAREER_SPAN_SQL = """
+WITH f AS (SELECT year, rating, unnest(list_distinct(actors)) AS actor FROM movies WHERE year IS NOT NULL)
+SELECT actor, count(*)::BIGINT AS n_films, min(year) AS first_year, max(year) AS last_year, max(year) - min(year) AS span_years,
+       count(DISTINCT floor(year / 10))::BIGINT AS n_decades, avg(rating) AS avg_rating FROM f GROUP BY actor
+"""

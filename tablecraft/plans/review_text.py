@@ -297,3 +297,19 @@ q AS (SELECT quantile_cont(length, 0.01) AS lo, quantile_cont(length, 0.99) AS h
 SELECT id, length::BIGINT AS length, CASE WHEN length < lo THEN 'low' ELSE 'high' END AS tail
 FROM l, q WHERE length < lo OR length > hi
 """
+
+
+def title_keywords(reviews: DataFrame, min_count: int = 100) -> DataFrame:
+    """Log-ratio keyword scores over review titles instead of texts (same scoring as the text job)."""
+    titles = reviews.select("id", F.col("title").alias("text"), "ratings_overall")
+    return class_keywords(titles, min_count=min_count)
+
+
+def review_title_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-ratio scores of title words (more than 100 occurrences) for 5-star and low-rated reviews."""
+    return title_keywords(_reviews(spark, base_dir))
+
+
+REVIEW_TITLE_KEYWORDS_SQL = RATING_CLASS_KEYWORDS_SQL.replace(
+    "WITH r AS (SELECT DISTINCT id, text, date, ratings_overall FROM hotel_reviews)",
+    "WITH r AS (SELECT DISTINCT id, title AS text, date, ratings_overall FROM hotel_reviews)").replace("n_w > 1000", "n_w > 100")

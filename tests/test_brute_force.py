@@ -199,3 +199,28 @@ def test_yearly_intervals_use_student_t(spark, base):
             assert r["lower"] == pytest.approx(a.mean() - half, rel=1e-9)
         else:
             assert r["sd"] is None and r["lower"] is None
+
+
+def test_mobile_gap_matches_welch_by_hand(spark, base):
+    pts = q(base, """SELECT h.hotel_class, r.via_mobile, r.ratings_overall FROM (SELECT DISTINCT id, offering_id, ratings_overall,
+                     via_mobile FROM hotel_reviews WHERE ratings_overall IS NOT NULL AND via_mobile IS NOT NULL) r
+                     JOIN hotels h ON r.offering_id = h.id WHERE h.hotel_class IS NOT NULL""")
+    got = {r["hotel_class"]: r for r in hotels.hotel_mobile_rating_gap(spark, base).collect()}
+    classes = {c for c, _, _ in pts}
+    checked = 0
+    for c in classes:
+        m = np.array([y for k, f, y in pts if k == c and f])
+        d = np.array([y for k, f, y in pts if k == c and not f])
+        if len(m) < 2 or len(d) < 2:
+            assert c not in got
+            continue
+        vm, vd = m.var(ddof=1) / len(m), d.var(ddof=1) / len(d)
+        r = got[c]
+        assert r["gap"] == pytest.approx(m.mean() - d.mean(), abs=1e-12)
+        if vm + vd > 0:
+            t = (m.mean() - d.mean()) / math.sqrt(vm + vd)
+            dof = (vm + vd) ** 2 / (vm ** 2 / (len(m) - 1) + vd ** 2 / (len(d) - 1))
+            assert r["t_value"] == pytest.approx(t, rel=1e-9)
+            assert r["p_value"] == pytest.approx(D.t_sf_two_sided(t, dof), rel=1e-7)
+            checked += 1
+    assert checked > 0
