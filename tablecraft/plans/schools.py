@@ -393,3 +393,24 @@ SELECT state, yrdata AS year, sum(totalrev)::BIGINT AS total_revenue,
        CASE WHEN sum(totalrev) <> 0 THEN sum(tlocrev) / sum(totalrev) END AS local_share
 FROM d GROUP BY state, yrdata
 """
+
+
+def enrollment_quantiles(districts: DataFrame) -> DataFrame:
+    """Per state and year: districts with enrollment, and enrollment quartiles (linear interpolation)."""
+    d = districts.distinct().where(F.col("enroll").isNotNull())
+    vc = d.groupBy("state", "yrdata", "enroll").agg(F.count(F.lit(1)).alias("w"))
+    q = S.weighted_quantiles(vc, ["state", "yrdata"], "enroll", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    n = vc.groupBy("state", "yrdata").agg(F.sum("w").cast("long").alias("n_districts"))
+    return n.join(q, ["state", "yrdata"]).select("state", F.col("yrdata").alias("year"), "n_districts", "q1", "median", "q3")
+
+
+def district_enrollment_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state and year, the quartiles of district enrollment."""
+    return enrollment_quantiles(_districts(spark, base_dir))
+
+
+DISTRICT_ENROLLMENT_QUANTILES_SQL = """
+SELECT state, yrdata AS year, count(*)::BIGINT AS n_districts, quantile_cont(enroll, 0.25) AS q1,
+       quantile_cont(enroll, 0.5) AS median, quantile_cont(enroll, 0.75) AS q3
+FROM (SELECT DISTINCT * FROM school_districts) WHERE enroll IS NOT NULL GROUP BY state, yrdata
+"""
