@@ -8,7 +8,7 @@ measure and period) and are unpivoted to long tables here.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.numbers import comma_count, round_ratio
@@ -414,3 +414,33 @@ SELECT state, yrdata AS year, count(*)::BIGINT AS n_districts, quantile_cont(enr
        quantile_cont(enroll, 0.5) AS median, quantile_cont(enroll, 0.75) AS q3
 FROM (SELECT DISTINCT * FROM school_districts) WHERE enroll IS NOT NULL GROUP BY state, yrdata
 """
+
+
+def unemployment_change(labour: DataFrame, start: int = 2007, end: int = 2010) -> DataFrame:
+    """Per county: unemployment rate in ``start`` and ``end``, the change, and its rank within the state.
+
+    Counties are rows whose fips is not a multiple of 1000 (nation and state
+    summary rows are left out); both rates must be present.  Rank 1 is the
+    largest rise; ties share a rank.  The county sheet has one row per area,
+    so the per-state window covers at most that state's counties.
+    """
+    c = labour.where((F.col("fips") % 1000 != 0) & (F.col("state") != "US")).select(
+        "fips", "state", "area_name", F.col(f"unemployment_rate_{start}").alias("rate_start"),
+        F.col(f"unemployment_rate_{end}").alias("rate_end")).where(F.col("rate_start").isNotNull() & F.col("rate_end").isNotNull())
+    ch = c.withColumn("change", F.col("rate_end") - F.col("rate_start"))
+    rank = F.rank().over(Window.partitionBy("state").orderBy(F.desc("change")))
+    return ch.withColumn("state_rank", rank.cast("int"))
+
+
+def county_unemployment_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per county, the change in unemployment rate from 2007 to 2010 and its rank within the state."""
+    return unemployment_change(read_table(spark, base_dir, "county_labour"))
+
+
+COUNTY_UNEMPLOYMENT_CHANGE_SQL = """
+WITH c AS (SELECT fips, state, area_name, unemployment_rate_2007 AS rate_start, unemployment_rate_2010 AS rate_end,
+                  unemployment_rate_2010 - unemployment_rate_2007 AS change
+           FROM county_labour WHERE fips % 1000 <> 0 AND state <> 'US'
+             AND unemployment_rate_2007 IS NOT NULL AND unemployment_rate_2010 IS NOT NULL)
+SELECT *, CAST(rank() OVER (PARTITION BY state ORDER BY change DESC) AS INTEGER) AS state_rank FROM c
+"""
