@@ -26,14 +26,20 @@ def text_line(cols: list[str], sep: str = "\t", null_text: str = "") -> Column:
 
 def write_lines(df: DataFrame, path: str, sep: str = "\t", null_text: str = "", header: bool = False,
                 single_file: bool = False) -> None:
-    """Write each row as one unquoted delimited text line, in the DataFrame's order."""
+    """Write each row as one unquoted delimited text line, in the DataFrame's order.
+
+    With ``header`` the first line names the columns.  Rows are tagged with
+    ``monotonically_increasing_id`` -- increasing in the DataFrame's existing
+    order -- the header line gets a smaller tag, and the lines are sorted on
+    the tag before writing.
+    """
     cols = df.columns
     lines = df.select(text_line(cols, sep, null_text).alias("value"))
     if header:
-        head = df.sparkSession.createDataFrame([(sep.join(cols),)], "value string")
-        lines = head.withColumn("_o", F.lit(0)).unionByName(lines.withColumn("_o", F.lit(1)))
-        lines = lines.coalesce(1).select("value") if single_file else lines.select("value")
-    elif single_file:
+        tagged = lines.withColumn("_o", F.monotonically_increasing_id())
+        head = df.sparkSession.createDataFrame([(sep.join(cols), -1)], "value string, _o long")
+        lines = head.unionByName(tagged).orderBy("_o").select("value")
+    if single_file:
         lines = lines.coalesce(1)
     lines.write.mode("overwrite").text(path)
 

@@ -100,3 +100,54 @@ def test_named_tables_are_replaced_not_appended(spark, sf_small, scratch):
     assert films.count() == read_table(spark, sf_small, "movies").count()
     bridged = sum(spark.table(f"test_movie_{f}").count() for f in movies.LIST_FIELDS)
     assert bridged == movies.movie_normalize_tables(spark, sf_small).count()
+
+
+def _lines(folder):
+    return [x for p in sorted(glob.glob(os.path.join(folder, "part-*"))) for x in open(p).read().splitlines()]
+
+
+def test_text_line_jobs_write_rows_in_order(spark, sf_small, scratch):
+    from tablecraft.plans import crowd, review_text, schools
+
+    wc = os.path.join(scratch, "wc")
+    review_text.word_count_job(spark, sf_small, wc)
+    got = [tuple(x.split("\t")) for x in _lines(wc)]
+    want = [(r["word"], str(r["count"])) for r in review_text.review_word_count(spark, sf_small).collect()]
+    assert got == want
+
+    va = os.path.join(scratch, "va")
+    crowd.vote_agreement_job(spark, sf_small, va)
+    lines = _one_file(va)
+    assert lines[0] == "label\tthreshold\tshare" and len(lines) == 10
+
+    pd_ = os.path.join(scratch, "pd")
+    stops.precinct_disparity_job(spark, sf_small, pd_)
+    pcts = [int(x.split("\t")[0]) for x in _lines(pd_)]
+    assert pcts == sorted(pcts) and len(pcts) == stops.precinct_stop_disparity(spark, sf_small).count()
+
+    for job, query in [(schools.spending_attainment_job, schools.spending_vs_attainment),
+                       (schools.spending_employment_job, schools.spending_vs_employment)]:
+        out = os.path.join(scratch, job.__name__)
+        job(spark, sf_small, out)
+        keys = [tuple(x.split(",")[:2]) for x in _lines(out)]
+        assert keys == [(r["state"], str(r["year"])) for r in query(spark, sf_small).collect()]
+
+    csv = os.path.join(scratch, "stops.csv")
+    read_table(spark, sf_small, "stops").write.option("header", "true").csv(csv)
+    rates = os.path.join(scratch, "rates")
+    stops.outcome_rates_job(spark, csv, rates, min_stops=0)
+    counts = [int(x.split("\t")[1]) for x in _lines(rates)]
+    assert counts == sorted(counts) and sum(counts) == read_table(spark, sf_small, "stops").count()
+
+
+def test_labelling_samples_write_one_csv(spark, sf_small, scratch):
+    from tablecraft.plans import crowd
+
+    out = os.path.join(scratch, "sample")
+    sample = books.book_review_sample_strata(spark, sf_small)
+    books.write_sample_csv(sample, out)
+    back = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(out)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1 and back.count() == sample.count()
+    posts = os.path.join(scratch, "posts")
+    crowd.write_post_sample(crowd.post_sample_by_month(spark, sf_small), posts)
+    assert len(glob.glob(os.path.join(posts, "part-*"))) == 1

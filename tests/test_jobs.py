@@ -258,3 +258,14 @@ def test_hexbin_counts_sum_to_points(spark):
     cells = hotels.hexbin_counts(r, gridsize=5).collect()
     assert sum(c["count"] for c in cells) == 50
     assert all(c["lattice"] in (1, 2) for c in cells)
+
+
+def test_text_lines_with_a_header_stay_unquoted(spark, scratch):
+    from tablecraft.sources.writers import write_lines
+
+    df = spark.createDataFrame([(2, 'x, "y"', None), (1, " pad ", 0.5)], "k int, v string, w double").orderBy("k")
+    out = os.path.join(scratch, "h")
+    write_lines(df, out, sep="\t", header=True, single_file=True)
+    parts = glob.glob(os.path.join(out, "part-*"))
+    assert len(parts) == 1
+    assert open(parts[0]).read().splitlines() == ["k\tv\tw", "1\t pad \t0.5", '2\tx, "y"\t']
