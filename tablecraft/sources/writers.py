@@ -6,6 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def one_ordered_partition(df: DataFrame) -> DataFrame:
+    """All rows in one partition, in the DataFrame's current order.
+
+    ``coalesce(1)`` after a sort can interleave partitions (it groups them by
+    preferred location), so rows are tagged with ``monotonically_increasing_id``
+    -- increasing in partition and row order -- moved to one partition and
+    re-sorted by the tag.  For small report tables only: one task holds them.
+    """
+    tagged = df.withColumn("_order", F.monotonically_increasing_id())
+    return tagged.repartition(1).sortWithinPartitions("_order").drop("_order")
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = True,
                     single_file: bool = False, null_text: str = "") -> None:
     """Write a CSV/TSV folder, replacing what was there.
@@ -14,7 +26,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = Tr
     partitions as ordered part files.  ``single_file`` funnels the rows
     through one task and is meant for small report tables only.
     """
-    out = df.coalesce(1) if single_file else df
+    out = one_ordered_partition(df) if single_file else df
     (out.write.mode("overwrite").option("sep", sep).option("header", str(header).lower())
         .option("escape", '"').option("nullValue", null_text).csv(path))
 
@@ -38,9 +50,10 @@ def write_lines(df: DataFrame, path: str, sep: str = "\t", null_text: str = "",
     if header:
         tagged = lines.withColumn("_o", F.monotonically_increasing_id())
         head = df.sparkSession.createDataFrame([(sep.join(cols), -1)], "value string, _o long")
-        lines = head.unionByName(tagged).orderBy("_o").select("value")
-    if single_file:
-        lines = lines.coalesce(1)
+        both = head.unionByName(tagged)
+        lines = (both.repartition(1).sortWithinPartitions("_o") if single_file else both.orderBy("_o")).select("value")
+    elif single_file:
+        lines = one_ordered_partition(lines)
     lines.write.mode("overwrite").text(path)
 
 
