@@ -235,8 +235,9 @@ def top_words_approx(reviews: DataFrame, support: float = 0.001, error: float =
     returned.
     """
     toks = _texts(reviews).select(words("text").alias("w"))
+    # The corpus total is a JVM aggregate; the Python counting pass runs once, in the result's plan.
+    total = one_row(toks.agg(F.sum(F.size("w")).alias("t")))["t"] or 0
     local = with_workers(toks).mapInPandas(_lossy_partition_counts(error), "word string, n long, total long")
-    total = one_row(local.agg(F.sum("total").alias("t")))["t"] or 0
     merged = local.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("approx_count"))
     return merged.where(F.col("approx_count") >= F.lit(error * total)).select("word", F.col("approx_count").cast("long"))
 
