@@ -420,3 +420,47 @@ m AS (SELECT p, m, count(*) AS stops, avg(a) AS ar FROM t GROUP BY 1, 2)
 SELECT p AS pct, count(*)::BIGINT AS n_months, sum(stops)::BIGINT AS total_stops, regr_slope(stops, m) AS stops_slope,
        regr_slope(ar, m) AS arrest_rate_slope FROM m GROUP BY p HAVING count(*) >= 3
 """
+
+
+def frisk_logit(stops: DataFrame) -> DataFrame:
+    """Logistic regression of being frisked on race, sex and age band (MLlib GLM, binomial, logit).
+
+    Rows need frisked 'Y' or 'N', a non-empty trimmed race and sex, and an
+    age band.  Each factor is coded as 0/1 columns against its first level in
+    sorted order (the baseline).  The fit is Spark's distributed iteratively
+    reweighted least squares; only the level lists (a few values per factor)
+    and the coefficient table reach the driver.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    age = whole_number("age", "bigint", trim=True)
+    band = F.lit(None).cast("string")
+    for lo, hi, lab in reversed(list(zip(AGE_EDGES[:-1], AGE_EDGES[1:], AGE_LABELS))):
+        band = F.when((age > lo) & (age <= hi), F.lit(lab)).otherwise(band)
+    d = stops.select((F.col("frisked") == "Y").cast("double").alias("y"), F.trim("race").alias("race"),
+                     F.trim("sex").alias("sex"), band.alias("age_band")) \
+        .where(F.col("race") != "").where(F.col("sex") != "").where(F.col("age_band").isNotNull()) \
+        .where(stops["frisked"].isin("Y", "N"))
+    factors = ["race", "sex", "age_band"]
+    levels = {f: [r[0] for r in d.select(f).distinct().orderBy(f).collect()] for f in factors}
+    terms = [(f, lv) for f in factors for lv in levels[f][1:]]
+    x = d.select("y", *[(F.col(f) == lv).cast("double").alias(f"{f}={lv}") for f, lv in terms])
+    names = [f"{f}={lv}" for f, lv in terms]
+    spark = stops.sparkSession
+    schema = "term string, estimate double, std_error double, z_value double, p_value double, odds_ratio double"
+    if not names:
+        return spark.createDataFrame([], schema)
+    data = VectorAssembler(inputCols=names, outputCol="features").transform(x)
+    model = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="y", maxIter=50, tol=1e-10).fit(data)
+    s = model.summary
+    import math
+    coefs = list(model.coefficients) + [model.intercept]
+    rows = [(t, float(b), float(se), float(z), float(p), math.exp(b))
+            for t, b, se, z, p in zip(names + ["intercept"], coefs, s.coefficientStandardErrors, s.tValues, s.pValues)]
+    return spark.createDataFrame(rows, schema)
+
+
+def stop_frisk_logit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic regression of being frisked on race, sex and age band, with odds ratios."""
+    return frisk_logit(_stops(spark, base_dir))

@@ -224,3 +224,38 @@ def test_mobile_gap_matches_welch_by_hand(spark, base):
             assert r["p_value"] == pytest.approx(D.t_sf_two_sided(t, dof), rel=1e-7)
             checked += 1
     assert checked > 0
+
+
+def test_frisk_logit_matches_irls_by_hand(spark, base):
+    rows = q(base, """SELECT CASE WHEN frisked = 'Y' THEN 1.0 ELSE 0.0 END, trim(race), trim(sex), trim(age) FROM stops
+                      WHERE frisked IN ('Y', 'N') AND trim(race) <> '' AND trim(sex) <> ''""")
+    edges, labels = stops.AGE_EDGES, stops.AGE_LABELS
+
+    def band(a):
+        if not a.isdigit():
+            return None
+        v = int(a)
+        for lo, hi, lab in zip(edges[:-1], edges[1:], labels):
+            if lo < v <= hi:
+                return lab
+        return None
+
+    data = [(float(y), r, s, band(a)) for y, r, s, a in rows if band(a) is not None]
+    levels = [sorted({d[i] for d in data}) for i in (1, 2, 3)]
+    names = [f"{f}={lv}" for f, lvs in zip(["race", "sex", "age_band"], levels) for lv in lvs[1:]]
+    X = np.array([[1.0 if d[1 + k] == lv else 0.0 for k, lvs in enumerate(levels) for lv in lvs[1:]] + [1.0] for d in data])
+    y = np.array([d[0] for d in data])
+    beta = np.zeros(X.shape[1])
+    for _ in range(100):
+        mu = 1 / (1 + np.exp(-X @ beta))
+        w = mu * (1 - mu)
+        step = np.linalg.solve(X.T @ (X * w[:, None]), X.T @ (y - mu))
+        beta += step
+        if np.abs(step).max() < 1e-12:
+            break
+    cov = np.linalg.inv(X.T @ (X * (mu * (1 - mu))[:, None]))
+    got = {r["term"]: r for r in stops.stop_frisk_logit(spark, base).collect()}
+    for name, b, se in zip(names + ["intercept"], beta, np.sqrt(np.diag(cov))):
+        assert got[name]["estimate"] == pytest.approx(b, abs=1e-5)
+        assert got[name]["std_error"] == pytest.approx(se, rel=1e-4)
+        assert got[name]["odds_ratio"] == pytest.approx(math.exp(got[name]["estimate"]))
