@@ -24,7 +24,7 @@ WIDTHS, FILTERS = (2, 3, 4), 16
 SAMPLE_PER_LANGUAGE, SAMPLE_CHARS = 1500, 300
 STEPS, BATCH, RATE, SEED = 400, 128, 0.01, 5
 # Windows convolved at once, so that responses stay in the processor's cache.
-BLOCK = 64
+BLOCK = 32
 
 
 class ByteNetwork:
@@ -43,16 +43,25 @@ class ByteNetwork:
         """Language probabilities of windows of ``WINDOW_BYTES`` bytes."""
         out = []
         for block in (windows[i:i + BLOCK] for i in range(0, len(windows), BLOCK)):
-            pair = block[:, :-1].astype(np.int32) * 256 + block[:, 1:]
+            pair = block[:, :-1].astype(np.intp) * 256 + block[:, 1:]
             strongest = []
             for tables, kernel in zip(self._tables, self.filters):
                 places = WINDOW_BYTES - len(kernel) + 1
-                response = sum(t[(pair if double else block)[:, i:i + places]] for i, t, double in tables)
-                strongest.append(response.max(axis=1))
+                response = sum(t.take((pair if double else block)[:, i:i + places], axis=0, mode="clip")
+                               for i, t, double in tables)
+                strongest.append(_column_maximum(response))
             out.append(_softmax(np.concatenate(strongest, axis=1) @ self.dense + self.bias))
         return np.concatenate(out)
 
 
+def _column_maximum(response: np.ndarray) -> np.ndarray:
+    """Maximum over the places, by halves: much faster than reducing the middle axis."""
+    while response.shape[1] > 1:
+        half = (response.shape[1] + 1) // 2
+        response = np.maximum(response[:, :half], response[:, -half:])
+    return response[:, 0]
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     raised = np.exp(scores - scores.max(axis=1, keepdims=True))
     return raised / raised.sum(axis=1, keepdims=True)
