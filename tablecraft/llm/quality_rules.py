@@ -191,6 +191,16 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FAR)).alias("kept"))
 
 
+def drop_low_quality(docs: DataFrame) -> DataFrame:
+    """The documents that are kept, with their columns as they are.
+
+    Documents are told apart by ``doc_id``; one goes if any row with its id is
+    rejected, and rows without an id stay.
+    """
+    rejected = judge_quality(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(rejected, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality verdicts on all stored documents."""
     return judge_quality(documents(spark, base_dir))
