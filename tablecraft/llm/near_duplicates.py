@@ -22,8 +22,8 @@ from tablecraft.llm.graphs import connected_components
 from tablecraft.session import ship_package
 
 SHINGLE, PERCENT = 5, 80
-# Bits of the short sketch, and sizes at which bands of texts begin.
-SKETCH_BITS, BANDS = 1024, tuple(64 * 4**i for i in range(12))
+# Sizes at which bands of texts begin; a short sketch has four bits for each shingle of its band's least size, and LEAST_BITS at least.
+BANDS, LEAST_BITS = tuple(64 * 4**i for i in range(12)), 1024
 # Shingles in a thousandth of a batch's texts are common; so many of them at most are told to all tasks.
 COMMON_SHARE, COMMON_LIMIT = 0.001, 200_000
 SLICE_BYTES, CACHED_WORDS = 1 << 21, 1 << 20
@@ -69,18 +69,27 @@ def _node(shingles: np.ndarray) -> int:
     return int(_mixed(np.add.reduce(_mixed(shingles + np.uint64(MULTIPLIER)), keepdims=True)).view(np.int64)[0])
 
 
+def _band(size: int) -> int:
+    return int(np.searchsorted(BANDS, size, side="right"))
+
+
+def short_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity sketch as 64-bit words; each shingle flips one bit."""
+    bits = max(LEAST_BITS, 4 * BANDS[max(0, _band(len(shingles)) - 1)])
+    flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Size, set hash and short sketch per text; the first row also has the batch's common shingles."""
     for batch in batches:
         sets = list(shingle_sets(batch["text"]))
-        sketches = [np.packbits(np.bincount((s >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS).astype(np.uint8) & 1)
-                    .view(np.int64) for s in sets]
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
         common = counts >= max(3, COMMON_SHARE * len(sets))
         found = [{"shingle": int(s), "n": int(n)} for s, n in zip(shingles[common].view(np.int64), counts[common])]
         yield pd.DataFrame({
             "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "node": [_node(s) for s in sets], "size": [len(s) for s in sets],
-            "sketch": sketches, "common": [found] + [None] * (len(sets) - 1)})
+            "sketch": [short_sketch(s) for s in sets], "common": [found] + [None] * (len(sets) - 1)})
 
 
 def segment_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -95,7 +104,7 @@ def segment_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     at = np.searchsorted(common, shingles)
     usual = common[np.minimum(at, len(common) - 1)] == shingles if len(common) else np.zeros(size, bool)
     rare, usual = shingles[~usual], shingles[usual]
-    band = int(np.searchsorted(BANDS, size, side="right"))
+    band = _band(size)
     bands = [band] + [band - 1] * (band > 0 and size * PERCENT < 100 * BANDS[band - 1])
     keys = []
     for band in bands if size else ():
@@ -112,12 +121,23 @@ def segment_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def _folded(sketch: str, words: Column) -> Column:
+    """A sketch brought to ``words`` words: places that coincide there are combined, as if sketched with fewer bits."""
+    times = F.size(sketch) / words
+    part = lambda i: lambda k: F.get(sketch, (i + k * words).cast("int"))
+    fold = lambda i: F.aggregate(F.transform(F.sequence(F.lit(0), (times - 1).cast("int")), part(i)), F.lit(0).cast("long"),
+                                 lambda x, y: x.bitwiseXOR(y))
+    return F.when(times == 1, F.col(sketch)).otherwise(F.transform(F.sequence(F.lit(0), words - 1), fold))
+
+
 def _pair_condition() -> Column:
     """Sizes and short sketches allow the similarity."""
-    distance = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                           lambda total, x: total + x)
-    return ((100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))
-            & ((200 - (100 - PERCENT)) * distance <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))))
+    words = F.least(F.size("sketch_a"), F.size("sketch_b"))
+    distance = F.aggregate(
+        F.zip_with(_folded("sketch_a", words), _folded("sketch_b", words), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0), lambda total, x: total + x)
+    return F.when(100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"),
+                  (100 + PERCENT) * distance <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b")))
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
@@ -165,8 +185,9 @@ def _candidate_keys(docs: DataFrame, common: np.ndarray) -> DataFrame:
 def similar_documents(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
-    Documents with the same set are one node.  Nodes are first linked to the first
-    node of each of their keys, which joins groups of any size by few pairs; then
+    Documents with the same set are one node.  A key's nodes are represented by its
+    first; each node is compared with the one that represents most of its keys,
+    which joins groups of any size by few pairs.  Then
     all pairs that share a key but are still in different components are
     compared, so no link between components is missed.  Texts without words have
     no shingles and are linked with nothing.  Rows without ``doc_id`` take part.
@@ -180,7 +201,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
            .orderBy(F.desc("n"), "shingle").limit(COMMON_LIMIT).select("shingle").toPandas())
     common = np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
     keys = stored(_candidate_keys(texts, common), "keys")
-    stars = keys.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    stars = (keys.where("node <> first").groupBy("node", "first").agg(F.count("*").alias("n"))
+             .groupBy(F.col("node").alias("a")).agg(F.max_by("first", F.struct("n", "first")).alias("b")))
     links = _verified(stars, rows, texts)
     groups = stored(connected_components(links), "components")
 
