@@ -140,14 +140,12 @@ def _pair_condition() -> Column:
                   (100 + PERCENT) * distance <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b")))
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs of nodes (``a, b``) that are similar, by their full shingle sets.
 
     Pairs are compared by short sketches first; of the nodes that remain, one text
     each is read again.
     """
-    nodes = rows.groupBy("node").agg(F.min(F.struct("text_hash", "doc_id")).alias("text"), F.first("size").alias("size"),
-                                     F.first("sketch").alias("sketch"))
     side = lambda s: nodes.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col("sketch").alias(f"sketch_{s}"))
     near = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(_pair_condition()).select("a", "b"), "pairs")
     wanted = (near.select(F.col("a").alias("node")).union(near.select("b")).distinct().join(nodes, "node")
@@ -167,7 +165,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _candidate_keys(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``key, node`` with the ``first`` node of the key, for keys that several nodes have."""
+    """``key, node`` for keys that several nodes have."""
     told = docs.sparkSession.sparkContext.broadcast(common)  # COMMON_LIMIT values at most
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,15 +177,16 @@ def _candidate_keys(docs: DataFrame, common: np.ndarray) -> DataFrame:
     rows = docs.select("text").mapInPandas(keys, "key long, node long")
     of_key = Window.partitionBy("key")
     return rows.withColumn("first", F.min("node").over(of_key)).withColumn("last", F.max("node").over(of_key)).where(
-        "first < last").select("key", "node", "first")
+        "first < last").select("key", "node")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
-    Documents with the same set are one node.  A key's nodes are represented by its
-    first; each node is compared with the one that represents most of its keys,
-    which joins groups of any size by few pairs.  Then
+    Documents with the same set are one node.  The centre of a key is its node with
+    the most shared keys, as an original has among its edited copies; each node is
+    compared with the centre of most of its keys, which joins groups of any size by
+    few pairs.  Then
     all pairs that share a key but are still in different components are
     compared, so no link between components is missed.  Texts without words have
     no shingles and are linked with nothing.  Rows without ``doc_id`` take part.
@@ -200,21 +199,25 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     top = (rows.select(F.inline("common")).groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(COMMON_LIMIT).select("shingle").toPandas())
     common = np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
+    nodes = rows.where("size > 0").groupBy("node").agg(
+        F.min(F.struct("text_hash", "doc_id")).alias("text"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     keys = stored(_candidate_keys(texts, common), "keys")
-    stars = (keys.where("node <> first").groupBy("node", "first").agg(F.count("*").alias("n"))
-             .groupBy(F.col("node").alias("a")).agg(F.max_by("first", F.struct("n", "first")).alias("b")))
-    links = _verified(stars, rows, texts)
+    of_key = Window.partitionBy("key")
+    ranked = keys.join(keys.groupBy("node").agg(F.count("*").alias("shared")), "node").withColumn(
+        "centre", F.max(F.struct("shared", "node")).over(of_key)["node"])
+    stars = (ranked.where("node <> centre").groupBy("node", "centre").agg(F.count("*").alias("n"))
+             .groupBy(F.col("node").alias("a")).agg(F.max_by("centre", F.struct("n", "centre")).alias("b")))
+    links = _verified(stars, nodes, texts)
     groups = stored(connected_components(links), "components")
 
     placed = keys.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    of_key = Window.partitionBy("key")
     mixed = stored(
         placed.withColumn("least", F.min("component").over(of_key)).withColumn("most", F.max("component").over(of_key))
         .where("least < most").select("key", "node", "component"), "open-keys")
     apart = (
         mixed.alias("x").join(mixed.alias("y"), F.expr("x.key = y.key and x.component < y.component"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = _verified(apart, rows, texts)
+    more = _verified(apart, nodes, texts)
     groups = connected_components(links.union(more))
 
     members = rows.join(groups, "node", "left").select(
