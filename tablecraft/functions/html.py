@@ -15,6 +15,7 @@ import re
 from html.parser import HTMLParser
 
 _SPACE = re.compile(r"\s+")
+_SECTION = re.compile(r"<!\[[^>]*>?")
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _SKIP = {"script", "style"}
 
@@ -41,6 +42,7 @@ class PageReader(HTMLParser):
         self._li_buf: list[str] | None = None
         self._table_stack: list[list[list[str]]] = []
         self._cell_buf: list[str] | None = None
+        self._outer_cells: list[list[str] | None] = []
 
     # -- tags ---------------------------------------------------------------
     def handle_starttag(self, tag, attrs):
@@ -62,6 +64,9 @@ class PageReader(HTMLParser):
             self._close_li()
             self._li_buf = []
         elif tag == "table":
+            # A table inside a cell has cells of its own; the outer one goes on after it.
+            self._outer_cells.append(self._cell_buf)
+            self._cell_buf = None
             self._table_stack.append([])
         elif tag == "tr" and self._table_stack:
             self._close_cell()
@@ -92,8 +97,7 @@ class PageReader(HTMLParser):
         elif tag in ("td", "th"):
             self._close_cell()
         elif tag == "table" and self._table_stack:
-            self._close_cell()
-            self.tables.append(self._table_stack.pop())
+            self._close_table()
 
     def handle_data(self, data):
         if self._skip:
@@ -107,16 +111,24 @@ class PageReader(HTMLParser):
 
     def close(self):
         super().close()
+        self.finish()
+
+    def finish(self):
+        """Keep what is still open at the end of the page."""
         if self._title_buf is not None:
             self.title = collapse("".join(self._title_buf))
         if self._heading_buf is not None and self.first_heading is None:
             self.first_heading = collapse("".join(self._heading_buf))
         self._close_li()
-        self._close_cell()
         while self._table_stack:
-            self.tables.append(self._table_stack.pop())
+            self._close_table()
 
     # -- helpers ------------------------------------------------------------
+    def _close_table(self):
+        self._close_cell()
+        self.tables.append(self._table_stack.pop())
+        self._cell_buf = self._outer_cells.pop()
+
     def _close_li(self):
         if self._li_buf is not None:
             self.outline.append(collapse("".join(self._li_buf)))
@@ -130,12 +142,14 @@ class PageReader(HTMLParser):
 
 def read_page(html: str | None) -> PageReader:
     reader = PageReader()
-    if html:
-        try:
-            reader.feed(html)
-            reader.close()
-        except Exception:
-            reader.close()
+    try:
+        reader.feed(html or "")
+        reader.close()
+    except AssertionError:  # how the parser reports a broken "<![" section; browsers skip it up to the next ">"
+        rest = _SECTION.sub("", html)
+        reader = PageReader()
+        reader.feed(rest)
+        reader.close()
     return reader
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = "^[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# \A and \z, since $ also matches before a last line feed.
+DIGITS = r"\A[0-9]+\z"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +39,7 @@ def parse_number(c: Column | str, strip: str = ",$ ") -> Column:
 def comma_count(c: Column | str, dtype: str = "bigint") -> Column:
     """A count written with thousands commas (``12,345``); null if anything else."""
     s = _col(c)
-    return F.when(s.rlike("^[0-9,]+$") & s.rlike("[0-9]"), F.regexp_replace(s, ",", "").try_cast(dtype))
+    return F.when(s.rlike(r"\A[0-9,]+\z") & s.rlike("[0-9]"), F.regexp_replace(s, ",", "").try_cast(dtype))
 
 
 def safe_ratio(num: Column | str, den: Column | str, scale: float = 1.0) -> Column:

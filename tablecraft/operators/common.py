@@ -5,24 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# Largest dimension side (in rows) that joins hint for broadcast after checking.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (a bounded count that stops early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after proving the side has at most ``max_rows`` rows.
-
-    The check is a bounded count (``limit(max_rows + 1)``), so it stops early
-    on a large input; beyond the bound the join falls back to a shuffle join
-    planned by Catalyst and AQE (which also splits skewed partitions).
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
 
 def one_row(agg: DataFrame) -> Row:
     """Evaluate a global aggregate (exactly one row) and return it.

@@ -75,7 +75,8 @@ def simple_regression(sums: DataFrame, by: list[str]) -> DataFrame:
     sxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     sxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     syy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    slope = F.when(sxx > 0, sxy / sxx)
+    # What rounding leaves of a constant x is no spread.
+    slope = F.when(sxx > F.lit(1e-12) * F.col("sxx"), sxy / sxx)
     return sums.select(
         *by, F.col("n"),
         slope.alias("slope"),
@@ -99,12 +100,12 @@ def regression_sums(df: DataFrame, by: list[str], x: Column, y: Column, weight:
 def ols_table(fit: DataFrame, x_name: str) -> DataFrame:
     """Coefficient table (estimate, standard error, t, two-sided p) of a simple regression."""
     n = F.col("n").cast("double")
-    resid_ss = F.col("ssy") - F.col("slope") * F.col("ssxy")
+    resid_ss = F.greatest(F.col("ssy") - F.col("slope") * F.col("ssxy"), F.lit(0.0))
     sigma2 = F.when(n > 2, resid_ss / (n - 2))
-    se_b1 = F.sqrt(sigma2 / F.col("ssx"))
+    se_b1 = F.sqrt(F.try_divide(sigma2, F.col("ssx")))
     xbar = F.col("sx") / n
-    se_b0 = F.sqrt(sigma2 * (F.lit(1.0) / n + xbar * xbar / F.col("ssx")))
-    r2 = F.when(F.col("ssy") > 0, F.col("ssxy") * F.col("ssxy") / (F.col("ssx") * F.col("ssy")))
+    se_b0 = F.sqrt(sigma2 * (F.lit(1.0) / n + F.try_divide(xbar * xbar, F.col("ssx"))))
+    r2 = F.try_divide(F.col("ssxy") * F.col("ssxy"), F.col("ssx") * F.col("ssy"))
     base = fit.select(
         F.col("n"), r2.alias("r_squared"),
         F.array(
@@ -112,10 +113,10 @@ def ols_table(fit: DataFrame, x_name: str) -> DataFrame:
             F.struct(F.lit(x_name).alias("term"), F.col("slope").alias("estimate"), se_b1.alias("std_error")),
         ).alias("_c"),
     ).select("n", "r_squared", F.inline("_c"))
-    t = F.col("estimate") / F.col("std_error")
+    t = F.try_divide("estimate", "std_error")
     return D.with_workers(base).select(
         "term", "estimate", "std_error", t.alias("t_value"),
-        D.t_two_sided_udf(t, (F.col("n") - 2).cast("double")).alias("p_value"),
+        F.when(t.isNotNull(), D.t_two_sided_udf(t, (F.col("n") - 2).cast("double"))).alias("p_value"),
         "r_squared", F.col("n").cast("long").alias("n"),
     )
 
@@ -151,7 +152,7 @@ def pearson(sums: DataFrame) -> Column:
     sxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     syy = F.col("syy") - F.col("sy") * F.col("sy") / n
     sxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    return F.when((F.col("n") >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    return F.when((F.col("n") >= 2) & (sxx > 1e-12 * F.col("sxx")) & (syy > 1e-12 * F.col("syy")), sxy / F.sqrt(sxx * syy))
 
 
 def box_stats(vc: DataFrame, by: list[str], value: str, weight: str = "w") -> DataFrame:
@@ -188,7 +189,7 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int) -> DataFrame
     if width == 0:
         idx = F.lit(1)
     else:
-        idx = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        idx = F.least(F.floor((v - F.lit(lo)) * F.lit(bins) / F.lit(hi - lo)).cast("int") + 1, F.lit(bins))
     counts = values.where(F.col(value).isNotNull()).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     spark = values.sparkSession
     grid = spark.createDataFrame(

@@ -19,7 +19,10 @@ from tablecraft.sources.writers import write_delimited, write_lines, write_parqu
 COLUMNS = ["id", "title", "authors", "categories", "user_id", "review_helpfulness", "review_score",
            "review_time", "review_summary", "review_text"]
 
-FRACTION = "^([0-9]+)/([0-9]+)$"
+FRACTION = r"\A([0-9]+)/([0-9]+)\z"
+
+# Seconds since 1970 that begin the year 1 and end the year 9999; other times become null.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def _reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def typed_reviews(reviews: DataFrame) -> DataFrame:
         split_literal("authors", ", ").alias("author_list"),
         split_literal("categories", ", ").alias("category_list"),
         "user_id", a.alias("helpful_votes"), b.alias("total_votes"), "review_score",
-        F.timestamp_add("SECOND", F.col("review_time"), epoch).alias("reviewed_at"),
+        F.timestamp_add("SECOND", F.when(F.col("review_time").between(FIRST_SECOND, LAST_SECOND), F.col("review_time")), epoch).alias("reviewed_at"),
         "review_summary",
     )
 

@@ -71,7 +71,7 @@ def agreement(votes: DataFrame, thresholds=(1, 2, 3)) -> DataFrame:
     """Share of posts with at least 1, 2 and 3 votes for each label."""
     items = item_votes(votes)
     cells = [F.struct(F.lit(l).alias("label"), F.lit(t).alias("threshold"),
-                      (F.count_if(F.col(l) >= t) / F.count(F.lit(1))).alias("share"))
+                      F.try_divide(F.count_if(F.col(l) >= t), F.count(F.lit(1))).alias("share"))
              for l in LABELS for t in thresholds]
     return items.agg(F.array(*cells).alias("_c")).select(F.inline("_c"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import distributions as D
 from tablecraft.operators import stats as S
-from tablecraft.operators.common import broadcast_if_small, is_small, one_row
+from tablecraft.operators.common import one_row
 from tablecraft.operators.windows import daily_spine, global_position
 from tablecraft.sources.tables import read_table
 
@@ -211,11 +211,8 @@ def reviews_of_top_localities(hotels: DataFrame, reviews: DataFrame, n: int = 10
     by_city = per.join(h, per.offering_id == h.id).groupBy("locality").agg(F.sum("n").alias("n_reviews"))
     top = by_city.orderBy(F.desc("n_reviews"), F.asc("locality")).limit(n)
     ranked = top.select("locality", F.row_number().over(Window.orderBy(F.desc("n_reviews"), F.asc("locality"))).alias("locality_rank"))
-    # At most n cities: a bounded broadcast.  The hotels of those cities are a
-    # subset of the hotel table, so they are broadcast when the table is small.
+    # At most n cities: a bounded broadcast.
     top_hotels = h.join(F.broadcast(ranked), "locality").withColumnRenamed("id", "hotel_id")
-    if is_small(hotels):
-        top_hotels = F.broadcast(top_hotels)
     return r.join(top_hotels, r.offering_id == top_hotels.hotel_id).select(
         "id", "offering_id", "locality", F.col("locality_rank").cast("int"))
 
@@ -435,12 +432,11 @@ def quantiles_approx_by_locality(hotels: DataFrame, reviews: DataFrame, accuracy
     """Approximate quartiles of rating per city in one pass (rank error about n / accuracy).
 
     ``percentile_approx`` keeps a bounded Greenwald-Khanna summary per group
-    and merges partial summaries, so no group is ever held whole.  Hotels are
-    a dimension table and join by broadcast after a size check, so the hottest
-    hotel never lands in one shuffle partition.
+    and merges partial summaries, so no group is ever held whole.  Adaptive
+    execution broadcasts the hotels or splits the hottest one.
     """
     r = distinct_reviews(reviews, ["offering_id", "ratings_overall"]).where(F.col("ratings_overall").isNotNull())
-    h = broadcast_if_small(hotels.select("id", "locality"))
+    h = hotels.select("id", "locality")
     j = r.join(h, r.offering_id == h.id)
     q = F.percentile_approx("ratings_overall", [0.25, 0.5, 0.75], accuracy)
     return j.groupBy("locality").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
@@ -453,37 +449,24 @@ def hotel_rating_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFra
     return quantiles_approx_by_locality(hotels, reviews)
 
 
-def distinct_authors_approx(hotels: DataFrame, reviews: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct authors per city, exact for small cities.
+def distinct_authors(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Distinct authors and reviews per city.
 
-    A HyperLogLog++ sketch (``approx_count_distinct``) estimates every city in
-    one pass with fixed-size partial states.  Cities whose estimate is under
-    ``exact_below`` are recounted exactly: their distinct (city, author) pairs
-    are few, so the recount's shuffle is bounded by ``exact_below`` pairs per
-    city and partition after map-side de-duplication.
+    Reviews are first counted per hotel and author, so a busy hotel joins its city
+    with one row per author; the count is exact.
     """
     r = distinct_reviews(reviews, ["offering_id", "author_id"])
-    small_dim = is_small(hotels)
+    pairs = r.groupBy("offering_id", "author_id").agg(F.count(F.lit(1)).alias("n"))
     h = hotels.select("id", "locality")
-    h = F.broadcast(h) if small_dim else h
-    rh = r.join(h, r.offering_id == h.id).select("locality", "author_id")
-    est = rh.groupBy("locality").agg(
-        F.approx_count_distinct("author_id", rsd).alias("approx_authors"),
-        F.count(F.lit(1)).alias("n_reviews"))
-    # One row per city, so never more rows than the hotel table.
-    small = est.where(F.col("approx_authors") < exact_below).select("locality")
-    small = F.broadcast(small) if small_dim else small
-    exact = (rh.join(small, "locality").distinct()
-             .groupBy("locality").agg(F.count("author_id").alias("exact")))
-    return est.join(exact, "locality", "left").select(
-        "locality", F.coalesce("exact", "approx_authors").cast("long").alias("approx_authors"),
-        F.col("n_reviews").cast("long"))
+    authors = pairs.join(h, pairs.offering_id == h.id).groupBy("locality", "author_id").agg(F.sum("n").alias("n"))
+    return authors.groupBy("locality").agg(
+        F.count("author_id").cast("long").alias("approx_authors"), F.sum("n").cast("long").alias("n_reviews"))
 
 
 def locality_distinct_authors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct authors per city (HyperLogLog), exact for small cities."""
+    """Distinct authors per city."""
     hotels, reviews = _tables(spark, base_dir)
-    return distinct_authors_approx(hotels, reviews)
+    return distinct_authors(hotels, reviews)
 
 
 # --------------------------------------------------------------------------
@@ -842,7 +825,7 @@ def invalid_reason(known_hotel: Column) -> Column:
 
 
 def _with_validity(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
-    ids = broadcast_if_small(hotels.select(F.col("id").alias("_hid")).distinct())
+    ids = hotels.select(F.col("id").alias("_hid")).distinct()
     j = reviews.join(ids, reviews.offering_id == ids._hid, "left")
     return j.withColumn("reason", invalid_reason(F.col("_hid").isNotNull())).drop("_hid")
 
@@ -1087,7 +1070,6 @@ def repeat_authors(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
     r = distinct_reviews(reviews, ["offering_id", "author_id"])
     pairs = r.groupBy("author_id", "offering_id").agg(F.count(F.lit(1)).alias("n"))
     h = hotels.select("id", "locality")
-    h = F.broadcast(h) if is_small(hotels) else h
     j = pairs.join(h, pairs.offering_id == h.id)
     per_author = j.groupBy("locality", "author_id").agg(F.max("n").alias("most"))
     return per_author.groupBy("locality").agg(
@@ -1182,7 +1164,6 @@ def author_city_loyalty(hotels: DataFrame, reviews: DataFrame, min_reviews: int
     r = distinct_reviews(reviews, ["offering_id", "author_id"])
     per_hotel = r.groupBy("author_id", "offering_id").agg(F.count(F.lit(1)).alias("n"))
     h = hotels.select("id", "locality")
-    h = F.broadcast(h) if is_small(hotels) else h
     per_city = (per_hotel.join(h, per_hotel.offering_id == h.id)
                 .groupBy("author_id", "locality").agg(F.sum("n").alias("n")))
     a = per_city.groupBy("author_id").agg(

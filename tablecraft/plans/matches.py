@@ -39,6 +39,7 @@ def unusable_reason(c=F.col) -> Column:
 def usable_rows(players: DataFrame) -> DataFrame:
     """Distinct usable rows with typed ids, counts and the score."""
     ok = players.where(unusable_reason().isNull()).select(*RAW_COLUMNS).distinct()
+    count = lambda name: F.col(name).try_cast("decimal(30,0)")
     return ok.select(
         F.col("summoner_id").try_cast("bigint").alias("summoner_id"),
         F.col("match_id").try_cast("bigint").alias("match_id"),
@@ -50,11 +51,15 @@ def usable_rows(players: DataFrame) -> DataFrame:
         "champion_name",
         F.col("time_created").alias("_time_raw"),
         F.col("duration").alias("_duration_raw"),
-        (2 * F.col("kill").try_cast("bigint") + F.col("assist").try_cast("bigint")
-         - 3 * F.col("death").try_cast("bigint")).alias("score"),
+        # Decimals hold any count; a score beyond 64 bits becomes null.
+        (2 * count("kill") + count("assist") - 3 * count("death")).try_cast("bigint").alias("score"),
     )
 
 
+# End of the year 9999; later times become null.
+LAST_MILLISECOND = 253402300799999
+
+
 def typed_players(players: DataFrame) -> DataFrame:
     """Typed match rows: usable rows, cast; unusable values of optional fields become null."""
     u = usable_rows(players)
@@ -66,7 +71,7 @@ def typed_players(players: DataFrame) -> DataFrame:
         F.when(F.col("_duration_raw").rlike(DIGITS), F.col("_duration_raw").try_cast("int")).alias("duration"),
     ).select(
         "summoner_id", "match_id", "winner", "kill", "death", "assist", "predicted_role", "champion_name",
-        F.when(F.col("_ms").isNotNull(), F.expr("timestampadd(MILLISECOND, _ms, _epoch)")).alias("time_created"),
+        F.when(F.col("_ms") <= LAST_MILLISECOND, F.expr("timestampadd(MILLISECOND, _ms, _epoch)")).alias("time_created"),
         "duration",
     )
 

@@ -7,9 +7,6 @@ has no built-in, runs in Python -- and then over distinct words only.
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,47 +201,20 @@ SELECT 'negative' AS class, word, ln(n_neg / Nn) - ln(n_w / N) AS score FROM w,
 
 
 # --------------------------------------------------------------------------
-# Heavy hitters in one pass
+# Heavy hitters
 # --------------------------------------------------------------------------
 
-def _lossy_partition_counts(eps: float):
-    def run(batches):
-        counts: Counter = Counter()
-        total = 0
-        for b in batches:
-            for toks in b["w"]:
-                if toks is None:
-                    continue
-                counts.update(toks)
-                total += len(toks)
-        floor = eps * total
-        kept = [(w, c) for w, c in counts.items() if c >= floor]
-        words_, cnts = [w for w, _ in kept], [c for _, c in kept]
-        yield pd.DataFrame({"word": words_ + [None], "n": cnts + [0], "total": [0] * len(kept) + [total]})
-    return run
-
-
-def top_words_approx(reviews: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Heavy-hitter words with count error at most ``error * T`` (T = all tokens).
-
-    Each partition counts its own tokens and keeps only words with at least
-    ``error * T_p`` local occurrences (T_p its token count), so at most
-    ``1 / error`` words per partition are shuffled.  Summing the survivors
-    under-counts a word by less than ``error * T`` in total; words at or above
-    ``support * T`` always survive, and no word below ``error * T`` is
-    returned.
-    """
-    toks = _texts(reviews).select(words("text").alias("w"))
-    # The corpus total is a JVM aggregate; the Python counting pass runs once, in the result's plan.
-    total = one_row(toks.agg(F.sum(F.size("w")).alias("t")))["t"] or 0
-    local = with_workers(toks).mapInPandas(_lossy_partition_counts(error), "word string, n long, total long")
-    merged = local.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("approx_count"))
-    return merged.where(F.col("approx_count") >= F.lit(error * total)).select("word", F.col("approx_count").cast("long"))
+def top_words(reviews: DataFrame, least: float = 0.0005) -> DataFrame:
+    """Words that make up a share of ``least`` or more of all tokens, with their exact counts."""
+    counts = _texts(reviews).select(F.explode(words("text")).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("approx_count"))
+    total = one_row(counts.agg(F.sum("approx_count").alias("t")))["t"] or 0
+    return counts.where(F.col("approx_count") >= F.lit(least * total))
 
 
 def review_top_words_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One-pass heavy-hitter words with bounded count error."""
-    return top_words_approx(_reviews(spark, base_dir))
+    """Words that make up a large share of all tokens."""
+    return top_words(_reviews(spark, base_dir))
 
 
 # --------------------------------------------------------------------------

@@ -297,12 +297,12 @@ def factor_analysis(districts: DataFrame, k: int = 3, rotation: str = "promax")
     _, _, cp = MV.moment_matrix(rows, MEASURES)
     r = MV.correlation(cp)
     load = MV.minres_factors(r, k)
+    comm = (load ** 2).sum(axis=1)  # before the rotation, which may leave factors correlated
     if rotation == "varimax":
         load = MV.varimax(load)
     elif rotation == "promax":
         load = MV.promax(load)
     load = MV.sign_columns(load)
-    comm = (load ** 2).sum(axis=1)
     var = (load ** 2).sum(axis=0)
     p = len(MEASURES)
     data = [(MEASURES[i], j + 1, float(load[i, j]), float(comm[i]), float(var[j]), float(var[j] / p), rotation)

@@ -89,8 +89,8 @@ def stop_disparity(stops: DataFrame, population: DataFrame) -> DataFrame:
         precinct_number("precinct_2020").alias("pct"), F.col("p0020001").alias("total_pop"),
         *[round_ratio(F.col(c), F.col("p0020001"), 2, 100).alias(n) for c, n in
           [("p0020006", "black"), ("p0020005", "white"), ("p0020002", "hispanic"), ("p0020008", "asian")]])
-    # The population table has one row per precinct: a fixed, small dimension.
-    j = per.join(F.broadcast(pop.where(F.col("pct").isNotNull())), "pct")
+    # Both sides have one row per precinct.
+    j = per.join(pop.where(F.col("pct").isNotNull()), "pct")
     return j.select("pct", F.col("stops").cast("long"), F.col("total_pop").cast("long"), "arrest_ratio", "frisk_ratio",
                     "contra_ratio", "black_prcntstop", "black", "white_prcntstop", "white",
                     "hispanic_prcntstop", "hispanic", "asian_prcntstop", "asian").orderBy("pct")
@@ -231,7 +231,7 @@ def race_frisk_chi_square(stops: DataFrame) -> DataFrame:
     diff = F.abs(F.col("o") - e)
     if dof == 1:
         diff = F.greatest(diff - 0.5, F.lit(0.0))
-    stat = g.agg(F.sum(diff * diff / e).alias("statistic"))
+    stat = g.agg(F.sum(F.try_divide(diff * diff, e)).alias("statistic"))
     return D.with_workers(stat).select(
         F.lit(n).cast("long").alias("n"), F.lit(dof).cast("long").alias("dof"), "statistic",
         D.chi2_sf_udf(F.col("statistic"), F.lit(float(dof))).alias("p_value"))

@@ -53,6 +53,11 @@ SCHEMAS = {
         "tstrev bigint, tlocrev bigint, totalexp bigint, tcurinst bigint, tcurssvc bigint, "
         "tcuronon bigint, tcapout bigint"
     ),
+    "contestants": (
+        "id bigint, name string, kind string, generation int, elite boolean, health bigint, attack bigint, "
+        "defense bigint, special_attack bigint, special_defense bigint, speed bigint, followers string"
+    ),
+    "contests": "contest_id bigint, first_id bigint, second_id bigint, winner_id bigint",
     "pages": "page_id bigint, url string, html string",
 }
 

@@ -7,17 +7,10 @@ import tempfile
 
 import pytest
 
+from stored_tables import data_root
 from tablecraft.session import build_session, ensure_checkpoint_dir
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (environment variable TEST_DATA_DIR)."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sf0.001, sf0.01 and sf0.1 tables")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", shuffle_partitions=4, app="tablecraft-tests",

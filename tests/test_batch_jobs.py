@@ -151,3 +151,40 @@ def test_labelling_samples_write_one_csv(spark, sf_small, scratch):
     posts = os.path.join(scratch, "posts")
     crowd.write_post_sample(crowd.post_sample_by_month(spark, sf_small), posts)
     assert len(glob.glob(os.path.join(posts, "part-*"))) == 1
+
+
+def test_pages_with_nested_tables_and_broken_sections_are_read():
+    from tablecraft.functions.html import read_page
+
+    nested = read_page("<table><tr><td>a<table><tr><td>b</table>c<td>d</table>")
+    assert nested.tables == [[["b"]], [["ac", "d"]]]
+    assert read_page("<title>t</title><![foo[ x> <a href='u'>").hrefs == ["u"]
+    assert read_page(None).title is None and read_page("<td>x</td></table>").tables == []
+
+
+def test_single_odd_rows_do_not_end_match_and_book_jobs(spark):
+    from tablecraft.plans import books, matches
+
+    players = [("1", "2", "1", "9000000000000000000", "0", "1", "0", "c", "99999999999999999", "5"),
+               ("12\n", "2", "1", "1", "0", "1", "0", "c", "0", "5")]
+    df = spark.createDataFrame(players, ", ".join(f"{c} string" for c in matches.RAW_COLUMNS))
+    typed = matches.typed_players(df).collect()
+    assert [(r.summoner_id, r.time_created) for r in typed] == [(1, None)]
+    assert matches.usable_rows(df).count() == 1
+    reviews = [("a", "t", "x", "y", None, "1/2", 5.0, 10**17, "s", "r"), ("a", "t", "x", "y", None, "1/2\n", 5.0, 0, "s", "r")]
+    rows = books.typed_reviews(spark.createDataFrame(reviews, (
+        "id string, title string, authors string, categories string, user_id string, review_helpfulness string, "
+        "review_score double, review_time long, review_summary string, review_text string"))).collect()
+    assert [r.reviewed_at for r in rows] == [None]
+
+
+def test_regression_and_histogram_at_their_limits(spark):
+    from tablecraft.operators import stats as S
+
+    flat = spark.createDataFrame([(10.1, float(i)) for i in range(17)], "x double, y double")
+    fit = S.simple_regression(S.regression_sums(flat, [], flat.x, flat.y), [])
+    assert fit.first().slope is None
+    assert [r.estimate for r in S.ols_table(fit, "x").collect()] == [None, None]
+    lengths = spark.createDataFrame([(0,), (33,), (33,), (44,)], "length long")
+    counts = {r.bin: r["count"] for r in S.equal_width_histogram(lengths, "length", 20).collect()}
+    assert counts[16] == 2

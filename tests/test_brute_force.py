@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import regex
 
-from conftest import data_root
+from stored_tables import data_root
 from tablecraft.functions import distributions as D
 from tablecraft.functions.porter import stem
 from tablecraft.plans import hotels, review_text, schools, stops

@@ -61,7 +61,7 @@ def test_top_words_approx_bounds_against_exact_counts(spark):
     for _, _, _, t, _ in rows:
         exact.update(re.findall(r"\w+", t))
     total = sum(exact.values())
-    got = {x["word"]: x["approx_count"] for x in review_text.top_words_approx(r).collect()}
+    got = {x["word"]: x["approx_count"] for x in review_text.top_words(r).collect()}
     for w, c in exact.items():
         if c >= 0.001 * total:
             assert w in got
@@ -215,7 +215,7 @@ def test_daily_spine_fills_gaps(spark):
 def test_distinct_authors_exact_when_small(spark):
     h = spark.createDataFrame([(10, 4.0, "c1", "n", 1), (11, None, "c2", "n", 1)], SCHEMAS["hotels"])
     r = reviews_df(spark, [(i, 10 if i % 2 else 11, 4.0, "t", D0) for i in range(60)])
-    got = {x["locality"]: (x["approx_authors"], x["n_reviews"]) for x in hotels.distinct_authors_approx(h, r).collect()}
+    got = {x["locality"]: (x["approx_authors"], x["n_reviews"]) for x in hotels.distinct_authors(h, r).collect()}
     assert got == {"c1": (3, 30), "c2": (3, 30)}
 
 

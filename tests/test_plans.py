@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from stored_tables import data_root
 from tablecraft.plans import books, crowd, hotels, matches, movies, review_text, schools, stops, tags
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")

@@ -14,7 +14,7 @@ import pkgutil
 import pytest
 
 import tablecraft.plans
-from conftest import data_root
+from stored_tables import data_root
 from sql_oracle import assert_matches_sql
 
 
