@@ -48,7 +48,8 @@ def _boundaries(text: str, begin: int, end: int, pattern: regex.Pattern) -> list
 def stitched_pieces(text: str, pattern: regex.Pattern, chunk: int = CHUNK, overlap: int = OVERLAP) -> Iterator[str]:
     """Pieces of ``text`` that start at pre-token boundaries, each about ``chunk`` long.
 
-    A chunk that shares no boundary with the one before lies inside a pre-token
+    A piece never ends in white space, whose splits depend on what follows.  A
+    chunk that shares no such boundary with the one before lies inside a pre-token
     longer than the overlap; the earlier chunk is then read on.
     """
     if len(text) <= chunk:
@@ -59,7 +60,7 @@ def stitched_pieces(text: str, pattern: regex.Pattern, chunk: int = CHUNK, overl
         streams = pool.map(lambda b: _boundaries(text, b, b + chunk + overlap, pattern), begins)
         done, current = 0, next(streams)
         for begin, stream in zip(begins[1:], streams):
-            shared = set(current).intersection(stream)
+            shared = [cut for cut in set(current).intersection(stream) if not text[cut - 1].isspace()]
             if shared:
                 cut = min(shared)
                 yield text[done:cut]
