@@ -41,43 +41,46 @@ FEATURES = {
 }
 
 
-def repeated_words(words: list[bytes], text_of: np.ndarray, texts: int) -> np.ndarray:
+def repeated_words(texts: list[list[bytes]]) -> np.ndarray:
     """Per text, words inside a run of ``WINDOW`` words that the text holds twice or more.
 
-    Runs are numbered exactly, by ranking pairs of shorter runs, so no two runs
-    are confused.  ``text_of`` gives the text of each word.
+    Hashes find the runs that may repeat, and these are compared word by word, so
+    no two runs are confused.  Words are numbered per text, in tables small enough
+    for the processor's cache.
     """
-    out = np.zeros(texts, dtype=np.int64)
-    if len(words) < WINDOW:
-        return out
-    known: dict[bytes, int] = {}
-    single = np.fromiter((known.setdefault(w, len(known)) for w in words), dtype=np.int64, count=len(words))
-    rank = lambda left, right: np.unique(left * (int(right.max()) + 1) + right, return_inverse=True)[1]
-    pair = rank(single[:-1], single[1:])
-    four = rank(pair[:-2], pair[2:])
-    five = rank(four[:-1], single[4:])
-    starts = np.flatnonzero(text_of[:-4] == text_of[4:])
-    key = five[starts] * texts + text_of[starts]
-    _, place, count = np.unique(key, return_inverse=True, return_counts=True)
-    covered = np.zeros(len(words) + 1, dtype=np.int64)
+    numbers: list[int] = []
+    for words in texts:
+        numbers += map(dict(zip(words, range(len(words)))).__getitem__, words)
+    single = np.array(numbers, dtype=np.uint64)
+    text_of = np.repeat(np.arange(len(texts)), [len(words) for words in texts])
+    starts = np.flatnonzero(text_of[:1 - WINDOW] == text_of[WINDOW - 1:])
+    key = text_of[starts].astype(np.uint64)
+    for i in range(WINDOW):
+        key = (key ^ (key >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + single[starts + i]
+    ordered = np.sort(key)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
+        return np.zeros(len(texts), dtype=np.int64)
+    starts = starts[twice[np.minimum(np.searchsorted(twice, key), len(twice) - 1)] == key]
+    runs = np.stack([text_of[starts], *(single[starts + i].astype(np.int64) for i in range(WINDOW))], axis=1)
+    _, place, count = np.unique(runs, axis=0, return_inverse=True, return_counts=True)
+    covered = np.zeros(len(single) + 1, dtype=np.int64)
     again = starts[count[place] > 1]
     np.add.at(covered, again, 1)
     np.add.at(covered, again + WINDOW, -1)
-    return np.bincount(text_of[np.cumsum(covered[:-1]) > 0], minlength=texts)
+    return np.bincount(text_of[np.cumsum(covered[:-1]) > 0], minlength=len(texts))
 
 
 def measure(texts: list[bytes]) -> np.ndarray:
     """A row of ``COUNTS`` per text."""
     out = np.zeros((len(texts), len(COUNTS)), dtype=np.int64)
-    words: list[bytes] = []
-    for i, text in enumerate(texts):
-        own = text.split()  # for bytes: at the space and \t to \r
-        words += own
+    words = [text.split() for text in texts]  # for bytes: at the space and \t to \r
+    for i, (text, own) in enumerate(zip(texts, words)):
         lines = [line for line in text.split(b"\n") if line.strip()]
         letters = b"".join(own)
         out[i, :4] = (len(own), len(letters.translate(None, CONTINUATION)),
                       len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)))
-    out[:, 4] = repeated_words(words, np.repeat(np.arange(len(texts)), out[:, 0]), len(texts))
+    out[:, 4] = repeated_words(words)
     return out
 
 
