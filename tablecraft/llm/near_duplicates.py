@@ -140,6 +140,20 @@ def _pair_condition() -> Column:
                   (100 + PERCENT) * distance <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b")))
 
 
+def _full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, shingles`` of the ``wanted`` nodes, from one text each."""
+    wanted = wanted.distinct().join(nodes, "node").select(
+        "node", F.col("text.text_hash").alias("hash"), F.col("text.doc_id").alias("id"))
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["node"], "shingles": [s.view(np.int64) for s in shingle_sets(batch["text"])]})
+
+    same = (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    return stored(docs.join(wanted, same).select("node", "text").mapInPandas(sets, "node long, shingles array<long>"),
+                  "shingle-sets")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs of nodes (``a, b``) that are similar, by their full shingle sets.
 
@@ -148,16 +162,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """
     side = lambda s: nodes.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col("sketch").alias(f"sketch_{s}"))
     near = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(_pair_condition()).select("a", "b"), "pairs")
-    wanted = (near.select(F.col("a").alias("node")).union(near.select("b")).distinct().join(nodes, "node")
-              .select("node", F.col("text.text_hash").alias("hash"), F.col("text.doc_id").alias("id")))
-
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "shingles": [s.view(np.int64) for s in shingle_sets(batch["text"])]})
-
-    same = (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))
-    full = stored(docs.join(wanted, same).select("node", "text").mapInPandas(sets, "node long, shingles array<long>"),
-                  "shingle-sets")
+    full = _full_sets(near.select(F.col("a").alias("node")).union(near.select("b")), nodes, docs)
     of = lambda s: full.select(F.col("node").alias(s), F.col("shingles").alias(f"set_{s}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (near.join(of("a"), "a").join(of("b"), "b")
@@ -177,7 +182,44 @@ def _candidate_keys(docs: DataFrame, common: np.ndarray) -> DataFrame:
     rows = docs.select("text").mapInPandas(keys, "key long, node long")
     of_key = Window.partitionBy("key")
     return rows.withColumn("first", F.min("node").over(of_key)).withColumn("last", F.max("node").over(of_key)).where(
-        "first < last").select("key", "node")
+        "first < last").select("key", "node").distinct()
+
+
+def _pairs_around_centres(stars: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs of nodes (``a, b``) in different components that have one centre and may be similar.
+
+    At least one of the two, ``a``, is not similar to the centre.  Then ``b`` can
+    only be similar to it if they share more than about half of the shingles in
+    which ``b`` differs from the centre.  So nodes are joined on those differences,
+    the ones that the centre lacks first, and not on what all copies of the centre
+    have in common: edited copies of one text meet only where their edits agree.
+    """
+    of = lambda s: groups.select(F.col("node").alias(s), F.col("component").alias(f"component_{s}"))
+    members = stars.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        "a", "b", F.coalesce("component_a", "a").alias("component"),
+        (F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).alias("unlike"))
+    open_centres = members.groupBy("b").agg(F.count("*").alias("n"), F.max("unlike").alias("any")).where("n > 1 and any").select("b")
+    members = stored(members.join(open_centres, "b"), "members")
+    full = _full_sets(members.select(F.col("a").alias("node")).union(members.select("b")), nodes, docs)
+    of = lambda s: full.select(F.col("node").alias(s), F.col("shingles").alias(f"set_{s}"))
+    size = F.size("set_a")
+    differences = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
+    # Of so many differences, in one order for all, a similar node has at least one: in general, and if it is unlike the centre.
+    general = F.floor((100 - PERCENT) * size / PERCENT) + 1
+    strict = F.ceil(((100 + PERCENT) * F.size("differences") + (100 - PERCENT) * (size - F.size("set_b"))) / (2 * (100 + PERCENT)))
+    of_difference = Window.partitionBy("centre", "difference")
+    shared = stored(
+        members.join(of("a"), "a").join(of("b"), "b").withColumn("differences", differences)
+        .select("a", F.col("b").alias("centre"), "component", "unlike", strict.alias("strict"),
+                F.posexplode(F.slice("differences", F.lit(1), general.cast("int"))).alias("place", "difference"))
+        .withColumn("least", F.min("component").over(of_difference)).withColumn("most", F.max("component").over(of_difference))
+        .where("least < most").select("a", "centre", "component", "unlike", "difference", (F.col("place") < F.col("strict")).alias("early")),
+        "differences")
+    return (
+        shared.where("unlike").alias("x").join(
+            shared.where("early").alias("y"),
+            F.expr("x.centre = y.centre and x.difference = y.difference and x.component <> y.component"))
+        .select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct())
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -186,9 +228,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Documents with the same set are one node.  The centre of a key is its node with
     the most shared keys, as an original has among its edited copies; each node is
     compared with the centre of most of its keys, which joins groups of any size by
-    few pairs.  Then
-    all pairs that share a key but are still in different components are
-    compared, so no link between components is missed.  Texts without words have
+    few pairs.  Then all pairs that are still in different components are compared
+    if they share a key and have different centres, or share differences from the
+    same centre, so no link between components is missed.  Texts without words have
     no shingles and are linked with nothing.  Rows without ``doc_id`` take part.
     """
     ship_package(docs.sparkSession)
@@ -205,18 +247,21 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     of_key = Window.partitionBy("key")
     ranked = keys.join(keys.groupBy("node").agg(F.count("*").alias("shared")), "node").withColumn(
         "centre", F.max(F.struct("shared", "node")).over(of_key)["node"])
-    stars = (ranked.where("node <> centre").groupBy("node", "centre").agg(F.count("*").alias("n"))
-             .groupBy(F.col("node").alias("a")).agg(F.max_by("centre", F.struct("n", "centre")).alias("b")))
+    stars = stored(
+        ranked.where("node <> centre").groupBy("node", "centre").agg(F.count("*").alias("n"))
+        .groupBy(F.col("node").alias("a")).agg(F.max_by("centre", F.struct("n", "centre")).alias("b")), "centres")
     links = _verified(stars, nodes, texts)
     groups = stored(connected_components(links), "components")
 
-    placed = keys.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    placed = keys.join(groups, "node", "left").join(stars.select(F.col("a").alias("node"), F.col("b").alias("centre")), "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"), F.coalesce("centre", "node").alias("centre"))
+    differ = lambda c: F.min(c).over(of_key) < F.max(c).over(of_key)
     mixed = stored(
-        placed.withColumn("least", F.min("component").over(of_key)).withColumn("most", F.max("component").over(of_key))
-        .where("least < most").select("key", "node", "component"), "open-keys")
+        placed.withColumn("open", differ("component") & differ("centre")).where("open").drop("open"), "open-keys")
     apart = (
-        mixed.alias("x").join(mixed.alias("y"), F.expr("x.key = y.key and x.component < y.component"))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+        mixed.alias("x").join(mixed.alias("y"), F.expr("x.key = y.key and x.component < y.component and x.centre <> y.centre"))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        .union(_pairs_around_centres(stars, groups, nodes, texts)).distinct())
     more = _verified(apart, nodes, texts)
     groups = connected_components(links.union(more))
 
