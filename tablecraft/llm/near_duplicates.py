@@ -141,9 +141,13 @@ def _pair_condition() -> Column:
 
 
 def _full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, shingles`` of the ``wanted`` nodes, from one text each."""
-    wanted = wanted.distinct().join(nodes, "node").select(
-        "node", F.col("text.text_hash").alias("hash"), F.col("text.doc_id").alias("id"))
+    """``node, shingles`` of the ``wanted`` nodes, from one text each.
+
+    The wanted ids are stored first: Spark then knows their size, and does not
+    shuffle the texts to join a small table.
+    """
+    wanted = stored(wanted.distinct().join(nodes, "node").select(
+        "node", F.col("text.text_hash").alias("hash"), F.col("text.doc_id").alias("id")), "wanted-texts")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
