@@ -7,18 +7,24 @@ a whole.  Where an anchor has different blocks, their suffixes and prefixes at t
 anchor are merge-sorted; prefix hashes and a binary search give the common
 extension of two places in a logarithmic number of steps, and found extensions
 are verified on the bytes.
+
+A line that many texts hold in different surroundings gives one anchor very many
+blocks.  Strings around an anchor that begin ``low`` to ``high`` bytes before it
+all hold the bytes from ``low`` before the anchor to ``LENGTH - high`` after its
+start.  Crowded groups are therefore split by halves of that range and by these
+common bytes, until each group is small enough to be sorted in one task.
 """
 
 from __future__ import annotations
 
 from bisect import bisect, insort
 from collections.abc import Iterator
-from functools import cmp_to_key
+from functools import cmp_to_key, reduce
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.common import documents, stored, whole_text
@@ -28,6 +34,8 @@ LENGTH, ANCHOR = 200, 64
 STARTS = LENGTH - ANCHOR + 1  # places of an anchor in a string
 BASE, WORD = 0x9E3779B97F4A7C15, 2**64
 BLOCKS = "text_key long, start int, starts int, place int, anchor long, block long"
+# Most blocks that are sorted together, and what tells such groups apart.
+CROWD, GROUP = 1000, ["anchor", "low", "high", "core"]
 
 
 class _Powers:
@@ -160,47 +168,87 @@ def repeated_starts(members: list[tuple[int, int, int]], hashes: PrefixHashes) -
 
 
 def _sort_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated starts of blocks that arrive ordered by anchor."""
+    """Repeated starts of blocks that arrive ordered by ``GROUP``."""
     rows = (row for batch in batches for row in batch.itertuples(index=False))
-    for anchor, group in groupby(rows, key=lambda row: row.anchor):
+    for _, group in groupby(rows, key=lambda row: (row.anchor, row.low, row.high, row.core)):
         group = list(group)
         ends = np.cumsum([len(row.data) for row in group]).tolist()
         members = [(end - len(row.data), end, end - len(row.data) + row.place) for row, end in zip(group, ends)]
         found = repeated_starts(members, PrefixHashes(b"".join(row.data for row in group)))
-        out = [(anchor, row.block, a, b) for row, ranges in zip(group, found) for a, b in ranges]
+        out = [(row.text_key, row.start + a, row.start + b) for row, ranges in zip(group, found) for a, b in ranges]
         if out:
-            yield pd.DataFrame(out, columns=["anchor", "block", "low", "high"])
+            yield pd.DataFrame(out, columns=["text_key", "low", "high"])
 
 
 def _cut_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of the wanted blocks of each text."""
     for batch in batches:
         out = []
-        for text, blocks in zip(batch["text"], batch["blocks"]):
+        for key, text, blocks in zip(batch["text_key"], batch["text"], batch["blocks"]):
             data = text.encode()
-            out += [(b["anchor"], b["block"], b["place"], data[b["start"]:b["start"] + b["starts"] + LENGTH - 1]) for b in blocks]
-        yield pd.DataFrame(out, columns=["anchor", "block", "place", "data"])
+            out += [(key, b["start"], b["starts"], b["place"], b["anchor"], data[b["start"]:b["start"] + b["starts"] + LENGTH - 1])
+                    for b in blocks]
+        yield pd.DataFrame(out, columns=["text_key", "start", "starts", "place", "anchor", "data"])
+
+
+def split_crowds(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups of at most ``CROWD`` blocks that may share strings, and the starts found repeated on the way.
+
+    ``members`` are different blocks (``text_key, start, starts, place, anchor, data``).
+    Any two that share a string meet in a group or have that string among the found
+    starts.  Where blocks agree on all their strings of a half, these are found, and
+    one block stands for the others from there on; so a half of a single start
+    leaves no group.
+    """
+    parts = members.withColumns({"low": F.lit(0), "high": F.lit(STARTS - 1), "core": F.lit(0).cast("long")})
+    groups, found = [], []
+    while True:
+        sizes = stored(parts.groupBy(*GROUP).agg(F.count("*").alias("size")).where("size > 1"), "group-sizes")
+        groups.append(parts.join(sizes.where(F.col("size") <= CROWD).drop("size"), GROUP))
+        crowds = sizes.where(F.col("size") > CROWD).drop("size")
+        if crowds.isEmpty():
+            break
+        middle = F.expr("(low + high) div 2").cast("int")
+        halves = stored(
+            parts.join(crowds, GROUP).drop("core")
+            .withColumn("half", F.explode(F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))))
+            .withColumns({"low": F.col("half.low"), "high": F.col("half.high")}).drop("half")
+            # The block's own strings of the half begin ``near`` to ``far`` bytes before the anchor.
+            .withColumns({"near": F.expr("greatest(low, place - starts + 1)"), "far": F.expr("least(high, place)")})
+            .where("near <= far")
+            .withColumn("span", F.expr(f"substring(data, place - far + 1, {LENGTH} + far - near)"))
+            .withColumn("span", F.struct(F.xxhash64("span").alias("a"), F.xxhash64(F.lit(1), "span").alias("b"))), "halves")
+        same = stored(halves.groupBy("anchor", "near", "far", "span").agg(
+            F.count("*").alias("size"), F.min(F.struct("text_key", "start")).alias("one")).where("size > 1").drop("size"), "equal-halves")
+        halves = halves.join(same, ["anchor", "near", "far", "span"], "left")
+        found.append(halves.where("one is not null").select(
+            "text_key", F.expr("start + place - far").alias("low"), F.expr("start + place - near").alias("high")))
+        parts = stored(
+            halves.where("one is null or (one.text_key = text_key and one.start = start)")
+            .withColumn("core", F.expr(f"xxhash64(substring(data, place - low + 1, {LENGTH} - high + low))"))
+            .select(*members.columns, "low", "high", "core"), "halves")
+    nothing = members.sparkSession.createDataFrame([], "text_key long, low int, high int")
+    return reduce(DataFrame.unionByName, groups), reduce(DataFrame.union, found, nothing)
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``text_key`` and ``spans`` (array of ``low, high``: byte ranges, unordered) of texts with repeated strings."""
-    of_anchor, of_block = Window.partitionBy("anchor"), Window.partitionBy("anchor", "block")
-    blocks = stored(
-        texts.select("text_key", "text").mapInPandas(_find_blocks, BLOCKS)
-        .withColumn("copies", F.count("*").over(of_block))
-        .withColumn("uses", F.count("*").over(of_anchor))
-        .where("uses > 1").withColumn("mixed", F.col("copies") < F.col("uses")).drop("uses"), "text-blocks")
-    wanted = (
-        blocks.where("mixed").groupBy("anchor", "block").agg(F.min(F.struct("text_key", "start", "starts", "place")).alias("one"))
-        .groupBy("one.text_key").agg(F.collect_list(F.struct("anchor", "block", "one.start", "one.starts", "one.place")).alias("blocks")))
-    ranges = stored(
-        texts.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text", "blocks")
-        .mapInPandas(_cut_blocks, "anchor long, block long, place int, data binary")
-        .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInPandas(_sort_blocks, "anchor long, block long, low int, high int"), "repeated-starts")
-    whole = blocks.where("copies > 1").select("text_key", F.col("start").alias("low"), (F.col("start") + F.col("starts") - 1).alias("high"))
-    part = blocks.where("mixed and copies = 1").join(ranges, ["anchor", "block"]).select(
-        "text_key", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
+    blocks = stored(texts.select("text_key", "text").mapInPandas(_find_blocks, BLOCKS), "text-blocks")
+    anchors = stored(blocks.groupBy("anchor").agg(
+        F.count("*").alias("uses"), (F.min("block") < F.max("block")).alias("mixed")).where("uses > 1").drop("uses"), "shared-anchors")
+    blocks = stored(blocks.join(anchors, "anchor"), "shared-blocks")
+    kinds = stored(blocks.groupBy("anchor", "block", "mixed").agg(
+        F.count("*").alias("copies"), F.min(F.struct("text_key", "start", "starts", "place")).alias("one")), "different-blocks")
+    wanted = kinds.where("mixed").groupBy("one.text_key").agg(
+        F.collect_list(F.struct("anchor", "one.start", "one.starts", "one.place")).alias("blocks"))
+    members = stored(
+        texts.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text_key", "text", "blocks")
+        .mapInPandas(_cut_blocks, "text_key long, start int, starts int, place int, anchor long, data binary"), "block-bytes")
+    groups, found = split_crowds(members)
+    part = stored(groups.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInPandas(
+        _sort_blocks, "text_key long, low int, high int").union(found), "repeated-starts")
+    whole = blocks.join(kinds.where("copies > 1").select("anchor", "block"), ["anchor", "block"]).select(
+        "text_key", F.col("start").alias("low"), (F.col("start") + F.col("starts") - 1).alias("high"))
     return whole.union(part).groupBy("text_key").agg(
         F.collect_set(F.struct("low", (F.col("high") + LENGTH).alias("high"))).alias("spans"))
 
