@@ -170,25 +170,25 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     A text fails the base rules with fewer than ten words or when over a fifth of
     its words stand in repeated runs.  The others are kept unless their squared
-    distance exceeds ``FAR``.  Languages and sources with few documents share an
-    estimate per language, then one for all; where even that is too small, texts
-    that pass the base rules stay.  Null languages and sources are groups too.
+    distance exceeds ``FAR``.  Where a language and source have few documents, the
+    estimate is that of the whole language, and for a rare language that of all
+    documents, however few.  Null languages and sources are groups too.
     """
     rows = stored(text_statistics(docs).withColumn("base_failed", _fails_base()), "text-statistics")
     fair = rows.where("not base_failed")
     pair = F.to_json(F.struct("lang", "source"))
-    lang = F.to_json(F.struct("lang"))
-    sizes = fair.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    crowds = sizes.withColumn("crowd", F.when(F.col("n") >= LEAST_GROUP, pair))
-    for wider in (lang, F.lit("all")):
-        left = crowds.where("crowd is null").groupBy(wider.alias("wider")).agg(F.sum("n").alias("total"))
-        crowds = crowds.withColumn("wider", wider).join(left, "wider", "left").select(
-            "lang", "source", "n",
-            F.coalesce("crowd", F.when(F.col("total") >= LEAST_GROUP, F.col("wider"))).alias("crowd"))
-    crowds = stored(crowds.select(pair.alias("pair"), "crowd"), "crowds")
+    lang = F.concat(F.lit("all "), F.to_json(F.struct("lang")))
+    everything = F.lit("all")
+    sizes = fair.groupBy(pair.alias("pair"), lang.alias("wider")).agg(F.count("*").alias("n"))
+    totals = sizes.groupBy("wider").agg(F.sum("n").alias("total"))
+    crowds = stored(sizes.join(totals, "wider").select(
+        "pair", F.when(F.col("n") >= LEAST_GROUP, F.col("pair")).when(F.col("total") >= LEAST_GROUP, F.col("wider"))
+        .otherwise(everything).alias("crowd")), "crowds")
     placed = rows.withColumn("pair", pair).join(crowds, "pair", "left").select(
         "*", *[F.when(~F.col("base_failed"), F.expr(e)).alias(n) for n, e in FEATURES.items()])
-    fits = robust_estimates(placed.where("crowd is not null and not base_failed").select("crowd", *FEATURES))
+    # A document counts in every estimate that is used and covers it.
+    members = placed.where("not base_failed").select(F.explode(F.array(pair, lang, everything)).alias("crowd"), *FEATURES)
+    fits = robust_estimates(members.join(crowds.select("crowd").distinct(), "crowd", "left_semi"))
     return placed.join(fits, "crowd", "left").withColumn("distance", _squared_distance()).select(
         "doc_id", *COUNTS, "base_failed", "distance",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FAR)).alias("kept"))
