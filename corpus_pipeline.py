@@ -2,14 +2,14 @@
 
 ``STAGES`` lists the steps in order.  Each takes the session, the documents that
 the step before kept and the folder of the stored tables, and returns documents
-with the same columns; the last returns tokens.
+with the same columns; the last returns tokens and the bytes they decode to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.llm.bpe import encode_texts
+from tablecraft.llm.bpe import decode_tokens, encode_texts
 from tablecraft.llm.common import documents, stored
 from tablecraft.llm.exact_dedup import drop_duplicates
 from tablecraft.llm.mixing import mixed_documents
@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document in the mix."""
-    return encode_texts(docs)
+    """Token ids of each document in the mix, and the bytes decoded from them."""
+    return decode_tokens(encode_texts(docs))
 
 
 STAGES = [
@@ -47,7 +47,7 @@ STAGES = [
     ("exact dedup", exact_duplicates),
     ("n-gram Jaccard join", near_duplicates),
     ("mixing sources to target weights", mix),
-    ("byte-level BPE encoding", tokenize),
+    ("byte-level BPE encoding and decoding", tokenize),
 ]
 
 
