@@ -5,52 +5,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.operators.common import qcol, stored
+
 
 def global_position(df: DataFrame, order_by: list[Column], name: str = "position", num_partitions: int | None = None,
                     total: str | None = None) -> DataFrame:
-    """1-based position of every row in an ascending global sort order, computed in parallel.
+    """1-based position of every row in one global sort order, computed in parallel.
 
     An ``OVER (ORDER BY ...)`` window with no partition runs in one task.
-    Instead, bucket bounds are taken once from a sample of the sort keys (as
-    literals), every row's bucket is a pure function of its key, rows are
-    numbered within their bucket, and each bucket is shifted by the row
-    counts of the buckets before it (a table with one row per bucket).
-    Because buckets depend only on row values, the numbering and the counts
-    agree even when the input is recomputed.  With ``total`` the overall row
-    count is added as that column.  ``order_by`` columns sort ascending,
-    nulls first.
+    Here Spark deals the rows over key ranges and sorts each range; the sorted
+    rows are written below the checkpoint folder with their place in their range,
+    and each range is shifted by the row counts of the ranges before it (a table
+    with one row per range).  With ``total`` the overall row count is added as
+    that column.  ``order_by`` takes columns or sort orders; plain columns sort
+    ascending, nulls first.
+    """
+    ranges = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # monotonically_increasing_id is the range's number times 2^33 plus the row's place in it.
+    rows = stored(df.repartitionByRange(ranges, *order_by).sortWithinPartitions(*order_by)
+                  .withColumn("_place", F.monotonically_increasing_id()), "positions")
+    counts = rows.groupBy(F.shiftright("_place", 33).alias("_range")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+                            F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    place = F.col("_place").bitwiseAND(F.lit(2**33 - 1)) + F.col("_before") + 1
+    placed = rows.withColumn("_range", F.shiftright("_place", 33)).join(F.broadcast(offsets), "_range")
+    return placed.select(*[qcol(c) for c in df.columns], place.alias(name), *([F.col("_total").alias(total)] if total else []))
+
+
+def group_position(df: DataFrame, by: list[str], order_by: list[Column], name: str = "position",
+                   size: str | None = None) -> DataFrame:
+    """1-based position of every row within its group, for groups of any size.
+
+    One global order by group and then ``order_by`` spreads a large group over
+    many tasks; a group's first position is then taken from those of its rows.
+    Rows with null in ``by`` form groups like any other.  With ``size`` the
+    group's row count is added as that column.
+    """
+    placed = global_position(df, [qcol(c) for c in by] + order_by, "_at")
+    groups = placed.groupBy(*[qcol(c).alias(f"_by{i}") for i, c in enumerate(by)]).agg(
+        F.min("_at").alias("_first"), F.count("*").alias("_size"))
+    same = [qcol(c).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate(by)]
+    return placed.join(groups, same).select(
+        *[qcol(c) for c in df.columns], (F.col("_at") - F.col("_first") + 1).alias(name),
+        *([F.col("_size").alias(size)] if size else []))
+
+
+def slice_rows(df: DataFrame, order_by: list[Column], start: int = 0, stop: int | None = None) -> DataFrame:
+    """Rows ``start`` to ``stop`` (exclusive) of the table in the given order.
+
+    Both count from 0; negative values count from the end, so ``start=-5`` is
+    the tail of five rows.  A slice beyond the table is empty.
     """
-    spark = df.sparkSession
-    nb = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct(*order_by).alias("_k")
-    key_type = df.select(key).schema["_k"].dataType
-    n_all = df.count()
-    frac = min(1.0, 64.0 * nb / max(n_all, 1))
-    sample = df.select(key).sample(False, frac, seed=17).orderBy("_k").collect()
-    bounds = []
-    if sample and nb > 1:
-        for i in range(1, nb):
-            b = sample[min(len(sample) - 1, int(len(sample) * i / nb))]["_k"]
-            if not bounds or b != bounds[-1]:
-                bounds.append(b)
-    k = F.struct(*order_by)
-    bucket = F.lit(0)
-    for b in bounds:
-        lit = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
-        bucket = bucket + F.when(k >= lit, 1).otherwise(0)
-    keyed = df.withColumn("_b", bucket)
-    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy(*order_by)))
-    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: these windows run over a table of at most nb rows.
-    offsets = counts.select(
-        "_b",
-        (F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-        F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_tot"),
-    ).fillna(0, ["_off"])
-    out = local.join(F.broadcast(offsets), "_b").withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
-    if total:
-        out = out.withColumn(total, F.col("_tot").cast("long"))
-    return out.drop("_b", "_local", "_off", "_tot")
+    end = lambda at: F.lit(at) if at >= 0 else F.col("_total") + at
+    placed = global_position(df, order_by, "_at", total="_total").where(F.col("_at") > end(start))
+    if stop is not None:
+        placed = placed.where(F.col("_at") <= end(stop))
+    return placed.orderBy("_at").select(*[qcol(c) for c in df.columns])
 
 
 def lag_pairs(df: DataFrame, by: list[str], order_by: list[Column], value: str, prev_name: str) -> DataFrame:
