@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.session import checkpoint_root
+from tablecraft.operators.common import new_folder, stored
+
+__all__ = ["WORD", "documents", "new_folder", "stored", "whole_text", "word_count"]
 
 # A word is a run of anything but the space and the control characters \t \n \v \f \r.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,22 +18,6 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Cuts the lineage, so that later steps neither repeat the work nor depend on
-    executors that may be lost.
-    """
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
