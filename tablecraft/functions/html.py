@@ -15,7 +15,6 @@ import re
 from html.parser import HTMLParser
 
 _SPACE = re.compile(r"\s+")
-_SECTION = re.compile(r"<!\[[^>]*>?")
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _SKIP = {"script", "style"}
 
@@ -25,7 +24,30 @@ def collapse(text: str) -> str:
     return _SPACE.sub(" ", text).strip()
 
 
-class PageReader(HTMLParser):
+class ForgivingParser(HTMLParser):
+    """The standard parser, but broken comments are read as browsers do.
+
+    A ``<![`` section ends at the next ``>``, and a comment without an end goes on to
+    the end of the page.
+    """
+
+    ending = False
+
+    def parse_marked_section(self, i, report=1):
+        return self._to_the_end(self.parse_bogus_comment(i, 0))
+
+    def parse_comment(self, i, report=1):
+        return self._to_the_end(super().parse_comment(i, report))
+
+    def _to_the_end(self, end: int) -> int:
+        return len(self.rawdata) if end < 0 and self.ending else end
+
+    def close(self):
+        self.ending = True
+        super().close()
+
+
+class PageReader(ForgivingParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.title: str | None = None
@@ -142,14 +164,8 @@ class PageReader(HTMLParser):
 
 def read_page(html: str | None) -> PageReader:
     reader = PageReader()
-    try:
-        reader.feed(html or "")
-        reader.close()
-    except AssertionError:  # how the parser reports a broken "<![" section; browsers skip it up to the next ">"
-        rest = _SECTION.sub("", html)
-        reader = PageReader()
-        reader.feed(rest)
-        reader.close()
+    reader.feed(html or "")
+    reader.close()
     return reader
 
 

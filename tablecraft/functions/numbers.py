@@ -67,14 +67,16 @@ def round_ratio(num: Column | str, den: Column | str, places: int, scale: int =
     return q.cast(dtype or f"decimal(10,{places})")
 
 
+def range_ends(c: Column | str) -> tuple[Column, Column]:
+    """Low and high end of text ``lo-hi``; both null unless it is two whole numbers, the lower first."""
+    ends = [F.regexp_extract(_col(c), r"^([0-9]+)-([0-9]+)\z", i).try_cast("bigint") for i in (1, 2)]
+    return tuple(F.when(ends[0] <= ends[1], end) for end in ends)
+
+
 def impute_range(c: Column | str, key: Column | str, seed: int = 0) -> Column:
     """From text ``lo-hi``, a reproducible whole number in [lo, hi] chosen by hashing (seed, key)."""
-    s = _col(c)
-    m = s.rlike(r"^\s*[0-9]+\s*-\s*[0-9]+\s*$")
-    lo = F.regexp_extract(s, r"^\s*([0-9]+)", 1).try_cast("bigint")
-    hi = F.regexp_extract(s, r"([0-9]+)\s*$", 1).try_cast("bigint")
-    h = F.xxhash64(F.lit(int(seed)), _col(key))
-    return F.when(m & (hi >= lo), lo + F.pmod(h, hi - lo + 1))
+    low, high = range_ends(c)
+    return low + F.pmod(F.xxhash64(F.lit(int(seed)), _col(key)), high - low + 1)
 
 
 def cast_columns(df, types: dict[str, str]):

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions import distributions as D
+from tablecraft.operators.multivariate import moment_matrix
 
 
 def value_counts(df: DataFrame, by: list[str], value: str, weight: str = "w") -> DataFrame:
@@ -195,3 +197,31 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int) -> DataFrame
     grid = spark.createDataFrame(
         [(i, lo + (i - 1) * width, lo + i * width) for i in range(1, bins + 1)], "bin int, lower double, upper double")
     return grid.join(counts, "bin", "left").fillna(0, ["count"]).select("bin", "lower", "upper", F.col("count").cast("long"))
+
+
+def multiple_regression(rows: DataFrame, y: str, xs: list[str]) -> DataFrame:
+    """Coefficient table of a least-squares regression of ``y`` on several columns of complete rows.
+
+    The rows are reduced to their moment matrix; the normal equations are solved on
+    that.  One row per term, ``intercept`` first, with standard error, t and its
+    two-sided p value, and ``r_squared`` and ``n`` of the whole fit.  All but ``n`` is
+    null when there are no more rows than terms, when ``y`` is constant or when a
+    column follows from the others, so that the coefficients are not unique.
+    """
+    n, means, moments = moment_matrix(rows, [*xs, y])
+    xx, xy, yy = moments[:-1, :-1], moments[:-1, -1], moments[-1, -1]
+    free, spread, terms = n - len(xs) - 1, np.sqrt(np.diag(xx)), ["intercept", *xs]
+    schema = "term string, estimate double, std_error double, t_value double, p_value double, r_squared double, n bigint"
+    scaled = xx / np.outer(spread, spread) if (spread > 0).all() else np.zeros_like(xx)
+    if free <= 0 or yy <= 0 or np.linalg.eigvalsh(scaled)[0] < 1e-10:
+        return rows.sparkSession.createDataFrame([(t, None, None, None, None, None, n) for t in terms], schema)
+    inverse = np.linalg.inv(scaled) / np.outer(spread, spread)
+    slopes = inverse @ xy
+    residual = max(float(yy - slopes @ xy), 0.0)
+    estimates = [means[-1] - means[:-1] @ slopes, *slopes]
+    errors = np.sqrt(residual / free * np.array([1 / n + means[:-1] @ inverse @ means[:-1], *np.diag(inverse)]))
+    table = []
+    for term, estimate, error in zip(terms, map(float, estimates), map(float, errors)):
+        t = estimate / error if error > 0 else None
+        table.append((term, estimate, error, t, D.t_sf_two_sided(t, free) if error > 0 else None, 1 - residual / float(yy), n))
+    return rows.sparkSession.createDataFrame(table, schema)

@@ -126,12 +126,19 @@ def reverse_scale(df: DataFrame, cols: list[str]) -> DataFrame:
 # Joins
 # --------------------------------------------------------------------------
 
-def join_left(left: DataFrame, right: DataFrame, on: list[str], suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Left outer join; non-key columns present on both sides get a suffix."""
+def join_left(left: DataFrame, right: DataFrame, on: list[str], suffixes: tuple[str, str] = ("_x", "_y"),
+              flag: str | None = None) -> DataFrame:
+    """Left outer join; non-key columns present on both sides get a suffix.
+
+    With ``flag`` a column of that name says whether ``right`` has the row's key; it
+    is never null.
+    """
     clash = (set(left.columns) & set(right.columns)) - set(on)
     l2 = left.withColumnsRenamed({c: c + suffixes[0] for c in clash})
     r2 = right.withColumnsRenamed({c: c + suffixes[1] for c in clash})
-    return l2.join(r2, on, "left")
+    if not flag:
+        return l2.join(r2, on, "left")
+    return l2.join(r2.withColumn(flag, F.lit(True)), on, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def join_outer_indicator(left: DataFrame, right: DataFrame, on: list[str], indicator: str = "_merge") -> DataFrame:
@@ -206,6 +213,34 @@ def pivot_strict(df: DataFrame, index: list[str], column: str, value: str, level
     return g.select(*index, *cells)
 
 
+def pivot_conflicts(df: DataFrame, index: list[str], column: str, levels: list) -> DataFrame:
+    """Rows that ``pivot_checked`` sets aside, each once, with a ``reason``.
+
+    All rows of an ``index`` with two different rows for one level conflict; other
+    rows are set aside if their ``column`` is not one of the levels.
+    """
+    rows = df.distinct()
+    known = F.coalesce(qcol(column).isin(levels), F.lit(False))
+    cells = rows.where(known).groupBy(*[qcol(c).alias(f"_{i}") for i, c in enumerate(index)], qcol(column)).count()
+    rejected = cells.where("count > 1").select(*[f"_{i}" for i in range(len(index))], F.lit(True).alias("_rejected")).distinct()
+    marked = rows.join(rejected, [qcol(c).eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(index)], "left")
+    reason = F.when(F.col("_rejected"), f"several records for one {column}").when(~known, f"{column} out of range")
+    return marked.select(*[qcol(c) for c in df.columns], reason.alias("reason")).where("reason is not null")
+
+
+def pivot_checked(df: DataFrame, index: list[str], column: str, value: str, levels: list, prefix: str = "") -> DataFrame:
+    """Long to wide, one row per ``index`` and one column per level, without the rows of ``pivot_conflicts``.
+
+    Repeated rows count once.  A cell is never averaged, added or picked from
+    several rows.
+    """
+    cells = df.distinct().where(qcol(column).isin(levels)).groupBy(*[qcol(c) for c in index], qcol(column).alias("_level")).agg(
+        F.count("*").alias("_n"), F.max(qcol(value)).alias("_value"))
+    wide = cells.groupBy(*[qcol(c) for c in index]).agg(
+        F.max("_n").alias("_n"), *[F.max(F.when(F.col("_level") == level, F.col("_value"))).alias(f"{prefix}{level}") for level in levels])
+    return wide.where("_n = 1").drop("_n")
+
+
 def crosstab(df: DataFrame, row: str, col: str, levels: list) -> DataFrame:
     """Two-way counts, zero-filled, null keys dropped."""
     d = df.where(qcol(row).isNotNull() & qcol(col).isNotNull())
@@ -263,3 +298,30 @@ def quantiles(df: DataFrame, col: str, probs: list[float], method: str = "linear
             raise ValueError(f"unknown quantile method {method!r}")
         outs.append(e.alias(f"q{i}"))
     return cum.groupBy(*by).agg(*outs)
+
+
+def percentile_rules(df: DataFrame, by: list[str], value: str, percents: list[int]) -> DataFrame:
+    """Percentiles of whole numbers per group by five rules: one row per group and ``percent``.
+
+    With the n values sorted from position 0, a percentile lies at position
+    percent * (n - 1) / 100.  ``lower`` and ``higher`` are the values at the positions
+    around it, ``nearest`` the nearer one (the even position if both are equally
+    near), ``midpoint`` their mean, and ``linear`` lies between them in proportion.
+    Positions are whole numbers and hundredths, so none is off by rounding.  Nulls
+    are left out.  Distinct values and their counts are what a task sorts.
+    """
+    counts = df.where(qcol(value).isNotNull()).groupBy(*[qcol(c) for c in by], qcol(value).alias("_v")).agg(F.count("*").alias("_w"))
+    group = Window.partitionBy(*[qcol(c) for c in by])
+    upto = counts.withColumn("_upto", F.sum("_w").over(group.orderBy("_v"))).withColumn("_last", F.sum("_w").over(group) - 1)
+    scaled = F.col("percent") * F.col("_last")
+    below, rest = F.floor(scaled / 100), scaled % 100
+    above = below + (rest > 0).cast("long")
+    # The value at a position is the first that more values than that are up to.
+    at = lambda position: F.min(F.when(F.col("_upto") > position, F.col("_v")))
+    found = upto.withColumn("percent", F.explode(F.array(*[F.lit(p) for p in percents]))).groupBy(*[qcol(c) for c in by], "percent").agg(
+        at(below).alias("lower"), at(above).alias("higher"), F.first(rest).alias("_rest"), F.first(below).alias("_below"))
+    nearer_below = (F.col("_rest") < 50) | ((F.col("_rest") == 50) & (F.col("_below") % 2 == 0))
+    return found.select(
+        *[qcol(c) for c in by], "percent", "lower", "higher", F.when(nearer_below, F.col("lower")).otherwise(F.col("higher")).alias("nearest"),
+        ((F.col("lower") + F.col("higher")) / 2).alias("midpoint"),
+        (F.col("lower") + F.col("_rest") * (F.col("higher") - F.col("lower")) / 100).alias("linear"))

@@ -86,3 +86,13 @@ def daily_spine(counts: DataFrame, key: str, day: str, value: str) -> DataFrame:
     bounds = counts.groupBy(key).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
     spine = bounds.select(key, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(day))
     return spine.join(counts, [key, day], "left").fillna(0, [value])
+
+
+def adjacent_sum(series: DataFrame, key: str, day: str, value: str, name: str, days: int = 2) -> DataFrame:
+    """Adds each row's ``value`` and those of the ``days - 1`` rows before it in its key's series.
+
+    ``series`` has a row per key and day, see ``daily_spine``; the first days of a key
+    sum what there is.
+    """
+    recent = Window.partitionBy(key).orderBy(day).rowsBetween(1 - days, 0)
+    return series.withColumn(name, F.sum(value).over(recent))

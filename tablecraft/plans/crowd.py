@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators.sampling import sample_strata
+from tablecraft.operators.tables import percentile_rules
 from tablecraft.sources.tables import read_table
 from tablecraft.sources.writers import save_table, write_delimited, write_lines
 
@@ -208,3 +209,18 @@ SELECT worker_id, count(*)::BIGINT AS n_assignments, count(*) FILTER (WHERE scor
             THEN count(*) FILTER (WHERE scored AND agree) / count(*) FILTER (WHERE scored) END AS agreement,
        avg(work_time_seconds) AS mean_work_seconds FROM j GROUP BY worker_id
 """
+
+
+def worker_time_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percentiles of working time per crowd worker by five rules, some of which give times really taken."""
+    return percentile_rules(_votes(spark, base_dir), ["worker_id"], "work_time_seconds", [5, 25, 50, 75, 95])
+
+
+WORKER_TIME_PERCENTILES_SQL = """
+WITH w AS (SELECT worker_id, list_sort(list(work_time_seconds)) AS s, count(*) - 1 AS last
+           FROM crowd_votes WHERE work_time_seconds IS NOT NULL GROUP BY worker_id),
+p AS (SELECT *, percent * last // 100 AS i, percent * last % 100 AS r FROM w, (SELECT unnest([5, 25, 50, 75, 95]) AS percent)),
+e AS (SELECT *, s[i + 1] AS lower, s[i + 1 + CAST(r > 0 AS BIGINT)] AS higher FROM p)
+SELECT worker_id, percent, lower, higher, CASE WHEN r < 50 OR (r = 50 AND i % 2 = 0) THEN lower ELSE higher END AS nearest,
+       (lower + higher) / 2 AS midpoint, lower + r * (higher - lower) / 100 AS linear FROM e
+"""

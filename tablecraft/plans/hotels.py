@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions import distributions as D
 from tablecraft.operators import stats as S
 from tablecraft.operators.common import one_row
-from tablecraft.operators.windows import daily_spine, global_position
+from tablecraft.operators.windows import daily_spine, global_position, group_position
 from tablecraft.sources.tables import read_table
 
 ASPECTS = ["service", "cleanliness", "value", "location", "rooms", "sleep_quality"]
@@ -1229,3 +1229,38 @@ def hotel_mobile_rating_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hotel class, mobile versus other mean rating with Welch's t test."""
     hotels, reviews = _tables(spark, base_dir)
     return mobile_rating_gap(hotels, reviews)
+
+
+def review_pages(reviews: DataFrame, page_size: int = 20) -> DataFrame:
+    """Every review's place among its hotel's reviews, newest first (then by id, highest first), and its page.
+
+    A hotel with a large share of all reviews is numbered by many tasks.
+    """
+    r = distinct_reviews(reviews, ["offering_id", "date"])
+    placed = group_position(r, ["offering_id"], [F.desc("date"), F.desc("id")], size="_n")
+    pages = lambda n: F.ceil(F.col(n) / page_size)
+    return placed.select("offering_id", "id", "position", pages("position").alias("page"), pages("_n").alias("n_pages"))
+
+
+def hotel_review_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each hotel's reviews numbered into pages of 20, newest first."""
+    return review_pages(read_table(spark, base_dir, "hotel_reviews"))
+
+
+HOTEL_REVIEW_PAGES_SQL = """
+WITH r AS (SELECT DISTINCT id, offering_id, date FROM hotel_reviews),
+p AS (SELECT offering_id, id, row_number() OVER (PARTITION BY offering_id ORDER BY date DESC NULLS LAST, id DESC) AS position,
+             count(*) OVER (PARTITION BY offering_id) AS n FROM r)
+SELECT offering_id, id, position, (position + 19) // 20 AS page, (n + 19) // 20 AS n_pages FROM p
+"""
+
+
+def aspect_regression(reviews: DataFrame) -> DataFrame:
+    """Least-squares regression of the overall rating on all aspect ratings together, over complete reviews."""
+    r = distinct_reviews(reviews, ["ratings_overall", "ratings"]).select("ratings_overall", *[f"ratings.{a}" for a in ASPECTS])
+    return S.multiple_regression(r.na.drop(), "ratings_overall", ASPECTS)
+
+
+def aspect_driver_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which aspect ratings drive the overall rating, each with the others held fixed."""
+    return aspect_regression(read_table(spark, base_dir, "hotel_reviews"))

@@ -147,12 +147,15 @@ def normalized_member_scores(players: DataFrame, min_rows: int = 10) -> DataFram
     """
     u = usable_rows(players).select("summoner_id", "match_id", "winner", "score")
     teams = u.groupBy("match_id", "winner").agg(F.abs(F.sum("score")).alias("team_abs"))
-    shares = u.join(teams, ["match_id", "winner"]).withColumn(
-        "share", F.col("score") / F.when(F.col("team_abs") == 0, F.lit(1)).otherwise(F.col("team_abs")).cast("double"))
-    g = shares.groupBy("summoner_id").agg(F.avg("share").alias("m"), F.count(F.lit(1)).alias("num_match"))
-    # Round away floating-point noise first, so an exactly whole mean is not pushed up.
+    # Shares are summed with 19 decimal places: a sum of thirds that makes a whole is off
+    # in the last few places only, which are rounded away before the ceiling is taken.
+    team = F.greatest(F.col("team_abs"), F.lit(1)).cast("decimal(18,0)")
+    shares = u.join(teams, ["match_id", "winner"]).withColumn("share", F.col("score").cast("decimal(18,0)") / team)
+    g = shares.groupBy("summoner_id").agg(F.round(F.sum("share"), 15).alias("total"), F.count(F.lit(1)).alias("num_match"))
+    nearest = F.round(F.col("total").cast("double") / F.col("num_match")).cast("long")
+    above = (F.col("total") > (nearest * F.col("num_match")).cast("decimal(20,0)")).cast("long")
     return (g.where(F.col("num_match") >= min_rows)
-            .select("summoner_id", F.ceil(F.round("m", 9)).cast("long").alias("avg_nor_score"),
+            .select("summoner_id", (nearest + above).alias("avg_nor_score"),
                     F.col("num_match").cast("long"))
             .orderBy(F.desc("avg_nor_score"), F.desc("num_match"), F.asc("summoner_id")))
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tablecraft.functions.numbers import comma_count, round_ratio
 from tablecraft.operators import multivariate as MV
 from tablecraft.operators import stats as S
+from tablecraft.operators.tables import join_left, pivot_checked, pivot_conflicts
 from tablecraft.sources.tables import EDUCATION_LEVELS, LABOUR_YEARS, read_table
-from tablecraft.sources.writers import save_table, write_lines
+from tablecraft.sources.writers import save_table, write_lines, write_parquet
 
 MEASURES = ["enroll", "totalrev", "tfedrev", "tstrev", "tlocrev", "totalexp", "tcurinst", "tcurssvc",
             "tcuronon", "tcapout"]
@@ -444,3 +445,56 @@ WITH c AS (SELECT fips, state, area_name, unemployment_rate_2007 AS rate_start,
              AND unemployment_rate_2007 IS NOT NULL AND unemployment_rate_2010 IS NOT NULL)
 SELECT *, CAST(rank() OVER (PARTITION BY state ORDER BY change DESC) AS INTEGER) AS state_rank FROM c
 """
+
+
+PANEL_YEARS = list(range(1992, 2017))
+
+
+def spending_panel(districts: DataFrame) -> DataFrame:
+    """Total spending with one row per district and one column per year.
+
+    A district with two different records for one year gives no row; see
+    ``quarantine_panel_rows``.
+    """
+    return pivot_checked(districts, ["state", "name"], "yrdata", "totalexp", PANEL_YEARS, prefix="y")
+
+
+def quarantine_panel_rows(districts: DataFrame, path: str) -> None:
+    """Write the rows that the spending panel leaves out, with the reason."""
+    write_parquet(pivot_conflicts(districts, ["state", "name"], "yrdata", PANEL_YEARS), path)
+
+
+def district_spending_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total spending per school district, one column per year from 1992 to 2016."""
+    return spending_panel(_districts(spark, base_dir))
+
+
+DISTRICT_SPENDING_PANEL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM school_districts WHERE yrdata BETWEEN 1992 AND 2016),
+c AS (SELECT state, name, yrdata, count(*) AS n, max(totalexp) AS totalexp FROM d GROUP BY ALL)
+SELECT state, name, """ + ", ".join(f"max(totalexp) FILTER (yrdata = {y}) AS y{y}" for y in PANEL_YEARS) + """
+FROM c GROUP BY state, name HAVING max(n) = 1
+"""
+
+
+def education_with_labour(education: DataFrame, labour: DataFrame) -> DataFrame:
+    """Every area's education levels with its unemployment rate, and whether the labour sheet has the area."""
+    e = education.select("fips", "state", "area_name", F.col("pct_less_than_hs_2015_19").alias("pct_less_than_hs"),
+                         F.col("pct_bachelor_or_more_2015_19").alias("pct_bachelor_or_more"))
+    rates = labour.select("fips", "state", "area_name", F.col("unemployment_rate_2019").alias("unemployment_rate"))
+    return join_left(e, rates, ["fips"], ("_education", "_labour"), flag="in_labour").select(
+        "fips", "state_education", "area_name_education", "state_labour", "area_name_labour", "in_labour",
+        "pct_less_than_hs", "pct_bachelor_or_more", "unemployment_rate")
+
+
+def county_education_with_labour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adult education levels of every area beside its unemployment rate of 2019."""
+    return education_with_labour(read_table(spark, base_dir, "county_education"), read_table(spark, base_dir, "county_labour"))
+
+
+COUNTY_EDUCATION_WITH_LABOUR_SQL = """
+SELECT e.fips, e.state AS state_education, e.area_name AS area_name_education, l.state AS state_labour,
+       l.area_name AS area_name_labour, l.fips IS NOT NULL AS in_labour, e.pct_less_than_hs_2015_19 AS pct_less_than_hs,
+       e.pct_bachelor_or_more_2015_19 AS pct_bachelor_or_more, l.unemployment_rate_2019 AS unemployment_rate
+FROM county_education e LEFT JOIN county_labour l USING (fips)
+"""

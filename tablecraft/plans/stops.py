@@ -13,6 +13,7 @@ from tablecraft.functions import distributions as D
 from tablecraft.functions.numbers import round_ratio, whole_number
 from tablecraft.operators import stats as S
 from tablecraft.operators.common import one_row
+from tablecraft.operators.windows import adjacent_sum, daily_spine
 from tablecraft.sources.readers import read_csv_strings
 from tablecraft.sources.tables import read_table
 from tablecraft.sources.writers import write_lines, write_parquet
@@ -464,3 +465,29 @@ def frisk_logit(stops: DataFrame) -> DataFrame:
 def stop_frisk_logit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic regression of being frisked on race, sex and age band, with odds ratios."""
     return frisk_logit(_stops(spark, base_dir))
+
+
+def two_day_counts(stops: DataFrame) -> DataFrame:
+    """Stops per precinct and calendar day without gaps, and their sum with those of the day before."""
+    valid = stops.where(F.col("datestop").rlike("^[0-9]{8}$")).select(
+        precinct_number("pct").alias("precinct"), F.to_date(F.try_to_timestamp("datestop", F.lit("MMddyyyy"))).alias("stop_date"))
+    counts = valid.na.drop().groupBy("precinct", "stop_date").agg(F.count("*").alias("stops"))
+    series = daily_spine(counts, "precinct", "stop_date", "stops")
+    return adjacent_sum(series, "precinct", "stop_date", "stops", "two_day_stops")
+
+
+def stop_two_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily stops per precinct, each day also summed with the day before."""
+    return two_day_counts(_stops(spark, base_dir))
+
+
+STOP_TWO_DAY_COUNTS_SQL = """
+WITH t AS (SELECT CAST(trim(pct) AS INTEGER) AS precinct, CAST(try_strptime(datestop, '%m%d%Y') AS DATE) AS stop_date
+           FROM stops WHERE regexp_full_match(trim(pct), '[0-9]+') AND regexp_full_match(datestop, '[0-9]{8}')),
+c AS (SELECT precinct, stop_date, count(*) AS n FROM t WHERE stop_date IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT precinct, CAST(unnest(generate_series(min(stop_date), max(stop_date), INTERVAL 1 DAY)) AS DATE) AS stop_date
+      FROM c GROUP BY precinct)
+SELECT d.precinct, d.stop_date, coalesce(a.n, 0)::BIGINT AS stops, (coalesce(a.n, 0) + coalesce(b.n, 0))::BIGINT AS two_day_stops
+FROM d LEFT JOIN c a ON a.precinct = d.precinct AND a.stop_date = d.stop_date
+LEFT JOIN c b ON b.precinct = d.precinct AND b.stop_date = d.stop_date - INTERVAL 1 DAY
+"""

@@ -59,6 +59,7 @@ SCHEMAS = {
     ),
     "contests": "contest_id bigint, first_id bigint, second_id bigint, winner_id bigint",
     "pages": "page_id bigint, url string, html string",
+    "articles": "article_id bigint, url string, html string",
 }
 
 EDUCATION_PERIODS = ("1990", "2000", "2015_19")
