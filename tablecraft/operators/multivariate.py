@@ -119,7 +119,8 @@ def minres_factors(r: np.ndarray, k: int, iters: int = 500, tol: float = 1e-9) -
             h2 = new
             break
         h2 = new
-    return load
+    # Measures that follow from others may end just above all of their variance.
+    return load / np.maximum(np.sqrt((load ** 2).sum(axis=1, keepdims=True)), 1.0)
 
 
 def varimax(load: np.ndarray, iters: int = 1000, tol: float = 1e-10) -> np.ndarray:
