@@ -24,8 +24,10 @@ from tablecraft.session import ship_package
 SHINGLE, PERCENT = 5, 80
 # Sizes at which bands of texts begin; a short sketch has four bits for each shingle of its band's least size, and LEAST_BITS at least.
 BANDS, LEAST_BITS = tuple(64 * 4**i for i in range(12)), 1024
-# Shingles in a thousandth of a batch's texts are common; so many of them at most are told to all tasks.
+# Shingles in a thousandth of a slice's texts are common; so many of them at most are told to all tasks.
 COMMON_SHARE, COMMON_LIMIT = 0.001, 200_000
+# Nodes of one key that are paired with each other; of more, each is compared with the centre.
+CROWD = 16
 SLICE_BYTES, CACHED_WORDS = 1 << 21, 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -80,9 +82,17 @@ def short_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
 
 
-def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Size, set hash and short sketch per text; the first row also has the batch's common shingles."""
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in slices of about ``SLICE_BYTES`` of text, so that few sets are held at a time."""
     for batch in batches:
+        ends = batch["text"].str.len().cumsum() // SLICE_BYTES
+        for _, part in batch.groupby(ends, sort=False):
+            yield part.reset_index(drop=True)
+
+
+def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Size, set hash and short sketch per text; the first row also has its slice's common shingles."""
+    for batch in _slices(batches):
         sets = list(shingle_sets(batch["text"]))
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
         common = counts >= max(3, COMMON_SHARE * len(sets))
@@ -150,7 +160,7 @@ def _full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFram
         "node", F.col("text.text_hash").alias("hash"), F.col("text.doc_id").alias("id")), "wanted-texts")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             yield pd.DataFrame({"node": batch["node"], "shingles": [s.view(np.int64) for s in shingle_sets(batch["text"])]})
 
     same = (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))
@@ -178,7 +188,7 @@ def _candidate_keys(docs: DataFrame, common: np.ndarray) -> DataFrame:
     told = docs.sparkSession.sparkContext.broadcast(common)  # COMMON_LIMIT values at most
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = list(shingle_sets(batch["text"]))
             own = [segment_keys(s, told.value).view(np.int64) for s in sets]
             yield pd.DataFrame({"key": np.concatenate(own), "node": np.repeat([_node(s) for s in sets], [len(k) for k in own])})
@@ -232,9 +242,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Documents with the same set are one node.  The centre of a key is its node with
     the most shared keys, as an original has among its edited copies; each node is
     compared with the centre of most of its keys, which joins groups of any size by
-    few pairs.  Then all pairs that are still in different components are compared
-    if they share a key and have different centres, or share differences from the
-    same centre, so no link between components is missed.  Texts without words have
+    few pairs.  Then pairs that are still in different components are compared if
+    they share a key.  Of a key that more than ``CROWD`` nodes have, all are compared
+    with its centre, and with each other where they differ from it alike, so no link
+    between components is missed and no crowd is paired whole.  Texts without words have
     no shingles and are linked with nothing.  Rows without ``doc_id`` take part.
     """
     ship_package(docs.sparkSession)
@@ -249,23 +260,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.min(F.struct("text_hash", "doc_id")).alias("text"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     keys = stored(_candidate_keys(texts, common), "keys")
     of_key = Window.partitionBy("key")
-    ranked = keys.join(keys.groupBy("node").agg(F.count("*").alias("shared")), "node").withColumn(
-        "centre", F.max(F.struct("shared", "node")).over(of_key)["node"])
+    ranked = stored(keys.join(keys.groupBy("node").agg(F.count("*").alias("shared")), "node").select(
+        "key", "node", F.max(F.struct("shared", "node")).over(of_key)["node"].alias("centre")), "key-centres")
     stars = stored(
         ranked.where("node <> centre").groupBy("node", "centre").agg(F.count("*").alias("n"))
         .groupBy(F.col("node").alias("a")).agg(F.max_by("centre", F.struct("n", "centre")).alias("b")), "centres")
     links = _verified(stars, nodes, texts)
     groups = stored(connected_components(links), "components")
 
-    placed = keys.join(groups, "node", "left").join(stars.select(F.col("a").alias("node"), F.col("b").alias("centre")), "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"), F.coalesce("centre", "node").alias("centre"))
-    differ = lambda c: F.min(c).over(of_key) < F.max(c).over(of_key)
+    placed = ranked.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = stored(
-        placed.withColumn("open", differ("component") & differ("centre")).where("open").drop("open"), "open-keys")
+        placed.withColumn("open", F.min("component").over(of_key) < F.max("component").over(of_key))
+        .withColumn("crowded", F.count("*").over(of_key) > CROWD).where("open").drop("open"), "open-keys")
+    few, crowded = mixed.where("not crowded"), mixed.where("crowded and node <> centre")
+    around = stored(crowded.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), "crowds")
     apart = (
-        mixed.alias("x").join(mixed.alias("y"), F.expr("x.key = y.key and x.component < y.component and x.centre <> y.centre"))
+        few.alias("x").join(few.alias("y"), F.expr("x.key = y.key and x.component < y.component"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .union(_pairs_around_centres(stars, groups, nodes, texts)).distinct())
+        .union(around).union(_pairs_around_centres(around, groups, nodes, texts)).distinct())
     more = _verified(apart, nodes, texts)
     groups = connected_components(links.union(more))
 
