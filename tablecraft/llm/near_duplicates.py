@@ -28,6 +28,8 @@ BANDS, LEAST_BITS = tuple(64 * 4**i for i in range(12)), 1024
 COMMON_SHARE, COMMON_LIMIT = 0.001, 200_000
 # Nodes of one key that are paired with each other; of more, each is compared with the centre.
 CROWD = 16
+# About 40 MB of ids.
+BROADCAST_ROWS = 1_000_000
 SLICE_BYTES, CACHED_WORDS = 1 << 21, 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -153,11 +155,13 @@ def _pair_condition() -> Column:
 def _full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """``node, shingles`` of the ``wanted`` nodes, from one text each.
 
-    The wanted ids are stored first: Spark then knows their size, and does not
-    shuffle the texts to join a small table.
+    The wanted ids are stored and counted first.  Up to ``BROADCAST_ROWS`` of them are
+    sent to all tasks, so that texts need no shuffle; more are joined by Spark's choice.
     """
     wanted = stored(wanted.distinct().join(nodes, "node").select(
         "node", F.col("text.text_hash").alias("hash"), F.col("text.doc_id").alias("id")), "wanted-texts")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _slices(batches):
