@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -27,6 +27,7 @@ from tablecraft.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 CHUNK, OVERLAP = 1 << 16, 1 << 10
+DECODED = "doc_id long, token_ids array<int>, decoded binary"
 
 
 def default_rank_file() -> str:
@@ -70,12 +71,8 @@ def stitched_pieces(text: str, pattern: regex.Pattern, chunk: int = CHUNK, overl
     yield text[done:]
 
 
-def encode_texts(docs: DataFrame, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``doc_id`` and ``token_ids`` (array of int) of every whole text; null and empty texts have no ids.
-
-    Special tokens are not recognised: their strings are ordinary text.
-    """
-    spark = docs.sparkSession
+def _encoder(spark: SparkSession, rank_file: str | None, pattern: str) -> Callable:
+    """A function that turns batches of ``doc_id, text`` into batches of ``doc_id, token_ids``."""
     ship_package(spark)
     ranks = spark.sparkContext.broadcast(read_ranks(rank_file or default_rank_file()))  # one vocabulary
 
@@ -93,13 +90,11 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None, pattern: str = S
             arrays = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), arrays], ["doc_id", "token_ids"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, token_ids array<int>")
+    return encode
 
 
-def decode_tokens(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``decoded``: the tokens' bytes joined, which need not be valid UTF-8 by themselves."""
-    spark = encoded.sparkSession
+def _decoder(spark: SparkSession, rank_file: str | None) -> Callable:
+    """A function that adds ``decoded`` to batches of ``doc_id, token_ids``."""
     ship_package(spark)
     ranks = read_ranks(rank_file or default_rank_file())
     table = [b""] * (max(ranks.values()) + 1)
@@ -114,12 +109,36 @@ def decode_tokens(encoded: DataFrame, rank_file: str | None = None) -> DataFrame
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              ["doc_id", "token_ids", "decoded"])
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(decode, "doc_id long, token_ids array<int>, decoded binary")
+    return decode
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
+def encode_texts(docs: DataFrame, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``doc_id`` and ``token_ids`` (array of int) of every whole text; null and empty texts have no ids.
+
+    Special tokens are not recognised: their strings are ordinary text.  Repeated
+    rows are encoded like any other, and an empty table gives an empty result.
+    """
+    return _texts(docs).mapInArrow(_encoder(docs.sparkSession, rank_file, pattern), "doc_id long, token_ids array<int>")
+
+
+def decode_tokens(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """``doc_id``, ``token_ids`` and ``decoded``: the tokens' bytes joined, which need not be valid UTF-8 by themselves."""
+    return encoded.select("doc_id", "token_ids").mapInArrow(_decoder(encoded.sparkSession, rank_file), DECODED)
+
+
+def encode_and_decode(docs: DataFrame, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``decode_tokens`` of ``encode_texts``, by one Python worker per task instead of two."""
+    encode, decode = _encoder(docs.sparkSession, rank_file, pattern), _decoder(docs.sparkSession, rank_file)
+    return _texts(docs).mapInArrow(lambda batches: decode(encode(batches)), DECODED)
 
 
 def token_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Per document the number of tokens and digests of the ids and of the decoded bytes."""
-    return decode_tokens(encode_texts(docs, rank_file), rank_file).select(
+    return encode_and_decode(docs, rank_file).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

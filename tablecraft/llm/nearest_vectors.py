@@ -179,8 +179,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
     Both tables have ``vec_id`` and the vectors in ``column``; other columns are
     not read.  ``score`` is the Euclidean distance in double precision; ties go to
     the smaller ``vec_id``.  A query's own id is no neighbour; fewer rows than ``k``
-    come back where there are fewer candidates.  Queries that repeat an id are
-    searched once.  See ``usable_vectors`` for rows that take no part; without
+    come back where there are fewer candidates.  Candidates that repeat an
+    id are separate rows; queries that repeat one are searched once.  See ``usable_vectors`` for rows that take no part; without
     queries or candidates the result is empty.
 
     A cell crowded by like vectors is dealt into several blocks, so none outgrows
