@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.llm.bpe import decode_tokens, encode_texts
+from tablecraft.llm.bpe import encode_and_decode
 from tablecraft.llm.common import documents, stored
 from tablecraft.llm.exact_dedup import drop_duplicates
 from tablecraft.llm.mixing import mixed_documents
@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document in the mix, and the bytes decoded from them."""
-    return decode_tokens(encode_texts(docs))
+    return encode_and_decode(docs)
 
 
 STAGES = [
