@@ -65,10 +65,10 @@ def rating_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoi
     table = VersionedTable(spark, table_dir, RATING_SUMMARY_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("offering_id").agg(
-            F.count(F.lit(1)).alias("n_reviews"), F.count("ratings_overall").alias("n_rated"),
-            F.coalesce(F.sum("ratings_overall"), F.lit(0.0)).alias("rating_sum"),
-            F.max("date").alias("last_review_date"))
+        # One row per review: upsert() groups them together with the earlier summary, in one shuffle by hotel.
+        delta = batch.select(
+            "offering_id", F.lit(1).alias("n_reviews"), F.col("ratings_overall").isNotNull().cast("int").alias("n_rated"),
+            F.coalesce("ratings_overall", F.lit(0.0)).alias("rating_sum"), F.col("date").alias("last_review_date"))
         table.upsert(batch_id, delta, ["offering_id"], ["n_reviews", "n_rated", "rating_sum"], ["last_review_date"])
 
     reviews = review_stream(spark, source_dir, files_per_batch).select("id", "offering_id", "ratings_overall", "date")

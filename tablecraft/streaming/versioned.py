@@ -59,7 +59,10 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(version_path(self.root, vs[-1]))
 
     def upsert(self, batch_id: int, delta: DataFrame, keys: list[str], sums: list[str], maxes: list[str] = ()) -> None:
-        """New version = previous version merged with per-key deltas (sums add, maxes take the max)."""
+        """New version = previous version merged with per-key deltas (sums add, maxes take the max).
+
+        ``delta`` may hold several rows for a key.
+        """
         prev = self.latest(before=batch_id)
         cols = list(keys) + list(sums) + list(maxes)
         both = prev.select(*cols).unionByName(delta.select(*cols))

@@ -7,6 +7,7 @@ import os
 
 from tablecraft.sources.tables import SCHEMAS
 from tablecraft.streaming import jobs
+from tablecraft.streaming.versioned import VersionedTable
 
 
 def _reviews(spark, rows):
@@ -37,6 +38,32 @@ def test_rating_upsert_survives_restart_without_double_counting(spark, scratch):
     assert got == {10: (3, 2, 9.0, 4.5, d1), 11: (1, 1, 2.0, 2.0, d1), 12: (1, 1, 3.0, 3.0, d2)}
 
 
+def test_rating_upsert_keeps_reviews_without_hotel_rating_or_date(spark, scratch):
+    landing, table, state = (os.path.join(scratch, x) for x in ("landing", "summary", "state"))
+    d = dt.datetime(2010, 1, 1)
+    _drop_file(_reviews(spark, [(1, None, 4.0, "a", d), (2, None, None, "b", None), (3, 10, None, None, None)]), landing, "b=000")
+    _drop_file(_reviews(spark, [(4, 10, None, "c", None), (1, None, 4.0, "a", d), (1, None, 4.0, "a", d)]), landing, "b=001")
+    _drop_file(_reviews(spark, []), landing, "b=002")
+    jobs.rating_upsert(spark, os.path.join(landing, "*"), table, state)
+    got = {tuple(r) for r in jobs.rating_summary(spark, table).collect()}
+    assert got == {(None, 2, 1, 4.0, 4.0, d), (10, 2, 0, None, None, None)}
+
+
+def test_rating_upsert_groups_each_batch_once(spark, scratch, monkeypatch):
+    """The merge with the earlier summary groups by hotel, so grouping the batch before it would be a second shuffle."""
+    landing, table, state = (os.path.join(scratch, x) for x in ("landing", "summary", "state"))
+    plans, upsert = [], VersionedTable.upsert
+
+    def watched(self, batch_id, delta, *columns):
+        plans.append(delta._jdf.queryExecution().optimizedPlan().toString())
+        upsert(self, batch_id, delta, *columns)
+
+    monkeypatch.setattr(VersionedTable, "upsert", watched)
+    _drop_file(_reviews(spark, [(1, 10, 4.0, "a", dt.datetime(2010, 1, 1))]), landing, "b=000")
+    jobs.rating_upsert(spark, os.path.join(landing, "*"), table, state)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
 def test_word_count_stream_counts_each_review_once(spark, scratch):
     landing, table, state = (os.path.join(scratch, x) for x in ("landing", "counts", "state"))
     d = dt.datetime(2010, 1, 1)
@@ -62,7 +89,7 @@ def test_tag_average_stream_matches_batch(spark, scratch):
 
 
 def test_versioned_table_replay_is_idempotent(spark, scratch):
-    from tablecraft.streaming.versioned import VersionedTable, committed_versions
+    from tablecraft.streaming.versioned import committed_versions
 
     t = VersionedTable(spark, os.path.join(scratch, "t"), "k string, n bigint")
     d0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
