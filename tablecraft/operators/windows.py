hotel_daily_review_spine: fill the empty days from the counts, without a join

Symptom: the full daily series was built, shuffled, sorted and joined back to the counts; from a certain size on, shuffle grew much faster than the reviews.
Evidence: for 3,042, 30,364 and 303,607 reviews it shuffled 0.07, 8.3 and 83.2 MB and took 0.18, 1.5 and 11.8 CPU seconds; in the largest run one task built all 13.8 million days.
Fix: each day with reviews is followed by the empty days up to the hotel's next one, so only the daily counts are shuffled. Other series made by daily_spine (stop_two_day_counts) get the same plan; over 150,000 stops that query now reads 150,000 rows instead of 300,000 and takes 1.1 CPU seconds instead of 1.6, but shuffles 0.99 MB instead of 0.73, as its counts were broadcast before.
Effect: at 1 GB of input CPU 375 -> 193 s, shuffle 1.07 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 583 -> 84 MB; at 6 GB of input CPU 1231 -> 573 s, shuffle 6.42 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 22 -> 37 s, peak JVM execution memory of a task 583 -> 369 MB; with hot keys, at 1 GB of input CPU 335 -> 202 s, shuffle 1.05 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 579 -> 80 MB.

@@ -80,12 +80,17 @@ def run_sequence(df: DataFrame, by: list[str], order_by: list[Column], name: str
 def daily_spine(counts: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Gap-free daily series per key between its first and last day, zero-filled.
 
-    ``counts`` holds ``(key, day, value)`` for days that have data.  The spine
-    is generated per key with ``sequence`` and outer-matched to the counts.
+    ``counts`` holds ``(key, day, value)`` for days that have data.  Each of its
+    rows gives its own day and the empty days up to the key's next row, so only
+    ``counts`` is shuffled, not the longer series.  A null key's series is all zeros.
     """
-    bounds = counts.groupBy(key).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-    spine = bounds.select(key, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(day))
-    return spine.join(counts, [key, day], "left").fillna(0, [value])
+    following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    # greatest() skips nulls, so a key's last row ends on its own day.
+    until = F.greatest(F.date_sub(following, 1), day)
+    spans = counts.where(F.col(day).isNotNull()).select(key, day, value, until.alias("_until"))
+    days = spans.select("*", F.explode(F.sequence(day, "_until")).alias("_day"))
+    has_data = F.col(key).isNotNull() & (F.col("_day") == F.col(day))
+    return days.select(key, F.col("_day").alias(day), F.when(has_data, F.col(value)).alias(value)).fillna(0, [value])
 
 
 def adjacent_sum(series: DataFrame, key: str, day: str, value: str, name: str, days: int = 2) -> DataFrame:

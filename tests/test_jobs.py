@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.porter import stem
 from tablecraft.functions.text import words
 from tablecraft.operators.sampling import sample_rows, sample_strata
+from tablecraft.operators.windows import daily_spine
 from tablecraft.plans import books, crowd, hotels, matches, pages, review_text, stops, tags
 from tablecraft.sources.tables import SCHEMAS
 
@@ -212,6 +213,24 @@ def test_daily_spine_fills_gaps(spark):
     assert got == [(10, 1, 1), (10, 2, 0), (10, 3, 0), (10, 4, 1), (11, 5, 1)]
 
 
+def test_daily_spine_of_odd_rows(spark):
+    """Null days are left out, a null key's days are all zero and a repeated day stays repeated."""
+    day = lambda d: dt.date(2012, 2, d)
+    schema = "k int, day date, n bigint"
+    counts = spark.createDataFrame(
+        [(1, day(27), 2), (1, day(27), 3), (1, day(29), None), (1, None, 9), (None, day(3), 5), (None, day(5), 6), (2, None, 7)], schema)
+    got = sorted(((r["k"] or 0, r["day"].day, r["n"]) for r in daily_spine(counts, "k", "day", "n").collect()))
+    assert got == [(0, 3, 0), (0, 4, 0), (0, 5, 0), (1, 27, 2), (1, 27, 3), (1, 28, 0), (1, 29, 0)]
+    assert daily_spine(spark.createDataFrame([], schema), "k", "day", "n").count() == 0
+
+
+def test_daily_spine_shuffles_counts_not_the_series(spark):
+    r = reviews_df(spark, [(1, 10, 4.0, "a", dt.datetime(2010, 1, 1)), (2, 10, 4.0, "a", dt.datetime(2019, 1, 1))])
+    plan = hotels.daily_review_spine(r)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Join" not in plan
+    assert "Exchange" not in plan[:plan.index("Generate")], plan
+
+
 def test_distinct_authors_exact_when_small(spark):
     h = spark.createDataFrame([(10, 4.0, "c1", "n", 1), (11, None, "c2", "n", 1)], SCHEMAS["hotels"])
     r = reviews_df(spark, [(i, 10 if i % 2 else 11, 4.0, "t", D0) for i in range(60)])
